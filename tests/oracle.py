@@ -32,7 +32,7 @@ def _norm(v):
     if isinstance(v, float):
         if math.isnan(v):
             return "NaN"
-        if v == 0:
+        if abs(v) < 1e-6:
             return 0.0
         return float(f"{v:.9g}")
     if isinstance(v, (list, tuple)):
