@@ -42,8 +42,8 @@ def ingest(samples: DataFrame, clock_corrections: DataFrame) -> tuple[DataFrame,
 
     Returns ``(clean, quarantine)``.  ``clean`` has one row per distinct
     ``(sensor_id, row_no)`` whose final time is a number >= 0: the companion
-    clock's time when the sensor has a companion of equal length, else the
-    sample's own.  ``source_ts_ms`` keeps the sample's own time; NaN and the
+    clock's time at the same ``row_no`` when the sensor has a companion of equal
+    length (a row the companion lacks has no usable time), else the sample's own.  ``source_ts_ms`` keeps the sample's own time; NaN and the
     missing sentinel in channels become null.  ``quarantine`` holds
     ``(sensor_id, row_no, reason, ts_ms, source_ts_ms)``: rows dropped for
     ``nan_ts`` or ``negative_ts`` and one row per sensor rejected for
@@ -52,11 +52,13 @@ def ingest(samples: DataFrame, clock_corrections: DataFrame) -> tuple[DataFrame,
     s = distinct_samples(samples)
     c = clock_corrections.dropDuplicates(ROW_KEY)
     status = clock_status(s, c)
-    rejected = status.filter("mismatch").select("sensor_id")
-    kept = s.join(rejected, "sensor_id", "left_anti")
+    # One row per sensor with a companion clock: small, so the samples are joined to it without a shuffle.
+    kept = s.join(status.select("sensor_id", "mismatch"), "sensor_id", "left").filter(
+        F.col("mismatch").isNull() | ~F.col("mismatch")
+    )
     withclock = kept.join(c.withColumnRenamed("ts_ms", "__clock_ts"), ROW_KEY, "left").select(
         "sensor_id", "row_no", "study_id", "respondent_id",
-        F.coalesce(F.col("__clock_ts"), F.col("ts_ms")).alias("ts_ms"),
+        F.when(F.col("mismatch").isNotNull(), F.col("__clock_ts")).otherwise(F.col("ts_ms")).alias("ts_ms"),
         F.col("ts_ms").alias("source_ts_ms"),
         *[clean_missing(ch).alias(ch) for ch in CHANNELS],
         "arrived_at",

@@ -162,8 +162,8 @@ typed AS (
     FROM entries
 )
 SELECT sensor_id, channel_key, m['name'] AS name, m['unit'] AS unit, m['category'] AS category,
-       CASE WHEN isnan(lo) THEN NULL ELSE lo END AS range_min,
-       CASE WHEN isnan(hi) THEN NULL ELSE hi END AS range_max
+       CASE WHEN (CAST(lo AS VARCHAR) IN ('nan', '-nan')) THEN NULL ELSE lo END AS range_min,
+       CASE WHEN (CAST(hi AS VARCHAR) IN ('nan', '-nan')) THEN NULL ELSE hi END AS range_max
 FROM typed
 """
 
