@@ -308,7 +308,9 @@ def stimulus_pupil_metrics_write(spark: SparkSession, base: str, out: str | None
     )
     schema = ("study_id string, respondent_id string, seq bigint, stimulus_id string, ts_ms double, n_samples bigint, "
               "mean_pupil_left double, mean_pupil_right double, flow string")
-    return spark.read.schema(schema).parquet(f"{out}/table").drop("flow")
+    return spark.read.schema(schema).parquet(f"{out}/table").select(
+        "study_id", "respondent_id", "seq", "stimulus_id", "ts_ms", "n_samples", "mean_pupil_left", "mean_pupil_right"
+    )
 
 
 def stimulus_signal_bins(spark: SparkSession, base: str, bin_ms: float = 1000.0) -> DataFrame:
