@@ -50,26 +50,22 @@ def decode_gender(c: str | Column) -> Column:
 def plain_number_string(c: str | Column) -> Column:
     """Format a double as text without scientific notation, keeping every digit.
 
-    Java's shortest repr (``cast(x as string)``) switches to ``1.5E-10`` style
-    outside [1e-3, 1e7).  The mantissa digits and exponent are re-assembled
-    into positional form, so the text still parses back to the same double.
-    NaN and infinities keep their names; null stays null.
+    Java's shortest form (``cast(x as string)``) is already positional in
+    [1e-3, 1e7).  Outside it, the shortest form is re-read as a decimal with
+    enough scale for 17 significant digits (``decimal(38, 10)`` above,
+    ``decimal(38, 37)`` below) and trailing zeros are dropped.  The decimal
+    text is used only when it parses back to the same double; otherwise (far
+    outside any sensor's range) the shortest form stays.  NaN and infinities
+    keep their names; null stays null.  A handful of casts per cell keeps wide
+    rows inside whole-stage code generation.
     """
-    x = col_of(c)
+    x = col_of(c).cast("double")
     s = x.cast("string")
-    pat = r"^(-?)(\d+)\.?(\d*)E(-?\d+)$"
-    sign = F.regexp_extract(s, pat, 1)
-    int_part = F.regexp_extract(s, pat, 2)
-    frac_part = F.regexp_extract(s, pat, 3)
-    exp = F.regexp_extract(s, pat, 4).cast("int")
-    digits = F.concat(int_part, frac_part)
-    point = F.length(int_part) + exp
-    n = F.length(digits)
-    body = (
-        F.when(point <= 0, F.concat(F.lit("0."), F.repeat(F.lit("0"), -point), digits))
-        .when(point >= n, F.concat(digits, F.repeat(F.lit("0"), point - n)))
-        .otherwise(F.concat(F.left(digits, point), F.lit("."), F.substr(digits, point + 1)))
-    )
-    sci = F.concat(sign, body)
-    plain = F.regexp_replace(s, r"\.0$", "")
-    return F.when(s.rlike(pat), sci).otherwise(plain)
+    a = F.abs(x)
+    big = s.try_cast("decimal(38,10)").cast("string")
+    small = s.try_cast("decimal(38,37)").cast("string")
+    dec = F.when(a >= F.lit(1e7), big).when((a < F.lit(1e-3)) & (a > F.lit(0.0)), small)
+    trimmed = F.regexp_replace(dec, r"\.?0+$", "")
+    positional = F.when(trimmed.try_cast("double") == x, trimmed)
+    short = F.regexp_replace(s, r"\.0$", "")
+    return F.when(F.isnan(x) | (a == F.lit(float("inf"))), s).otherwise(F.coalesce(positional, short))

@@ -18,7 +18,7 @@ from sensorlake.schemas import CHANNELS, SIGNAL_COLUMNS, TABLES
 from sensorlake.session import fresh_dir
 from sensorlake.sinks.annotated_csv import write_annotated_csv
 from sensorlake.sinks.tables import write_derived, write_partitioned
-from sensorlake.sources.annotated_csv import list_files, read_annotated_csv, sensor_of_path
+from sensorlake.sources.annotated_csv import list_targets, read_annotated_csv
 from sensorlake.sources.tables import StudyTables
 
 SIGNAL_SCHEMA = "sensor_id string, row_no bigint, study_id string, respondent_id string, ts_ms double, " \
@@ -166,6 +166,7 @@ def skin_temperature_flow(spark: SparkSession, base: str, gain: float = 1.0, exa
         kind="signals", version=version, flow_name=flow, sample_name="Skin temperature", script=flow,
         parameters={"gain": gain, "celsius": "exact" if exact else "approx"},
         metadata={"Units": {"ts_ms": "ms", "temp_f": "F", "temp_c": "C"}},
+        unique_order=True,
     )
     stored = spark.read.schema(DERIVED_SCHEMA).parquet(f"{out}/table")
     return stored.filter(F.col("flow") == flow).select(
@@ -501,6 +502,7 @@ def write_sensor_csv(t: StudyTables, out: str, version: str = "1.0") -> None:
         rows, out, ["sensor_id"], ["Timestamp", *CHANNELS], ["row_no"], kind="signals", version=version,
         flow_name="signal_export", sample_name="Signals", script="signal_export",
         metadata={"Units": {"Timestamp": "ms", "temp_raw": "V", "temp_filtered": "V", "heart_rate": "bpm"}},
+        unique_order=True,
     )
 
 
@@ -509,5 +511,4 @@ def annotated_csv_write(spark: SparkSession, base: str, out: str | None = None)
     t = StudyTables(spark, base)
     out = out or fresh_dir(spark, "signal_csv")
     write_sensor_csv(t, out)
-    files = list_files(spark, out, "*.txt").select(sensor_of_path().alias("sensor_id"), "path")
-    return read_annotated_csv(files)
+    return read_annotated_csv(list_targets(spark, out, "sensor_id", "*.txt"))
