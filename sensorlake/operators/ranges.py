@@ -5,7 +5,10 @@ condition tests every interval of a respondent against every sample.  Two
 physical strategies are offered behind one function:
 
 * **broadcast** -- when the interval side has at most ``broadcast_rows`` rows
-  (counted, not estimated), it is broadcast and the samples are never shuffled;
+  (counted, not estimated), it is broadcast and the samples are never shuffled.
+  The interval side is materialised once into the session's checkpoint folder
+  before it is counted, so the count and the join share one computation and
+  the join does not depend on recomputing the interval lineage;
 * **binned** -- otherwise each interval is exploded over the fixed time bins
   it covers and ``floor(ts / bin_ms)`` joins the keys.  A sample lies in one
   bin, so nothing is duplicated, and one respondent's samples spread over many
@@ -55,15 +58,15 @@ def range_join(
     are dropped from the output.  ``extra`` is an additional join condition.
     """
     keys = list(keys)
-    ranges = _valid_ranges(ranges, start, end)
-    renamed = ranges.select(
-        *[F.col(k).alias(f"__rk_{i}") for i, k in enumerate(keys)],
-        *[F.col(c) for c in ranges.columns if c not in keys],
-    )
+    ranges = materialize(_valid_ranges(ranges, start, end))
     cond = [F.col(k) == F.col(f"__rk_{i}") for i, k in enumerate(keys)]
     cond += [F.col(ts) >= F.col(start), F.col(ts) <= F.col(end)]
     if extra is not None:
         cond.append(extra)
+    renamed = ranges.select(
+        *[F.col(k).alias(f"__rk_{i}") for i, k in enumerate(keys)],
+        *[F.col(c) for c in ranges.columns if c not in keys],
+    )
     n = ranges.count()
     if n <= broadcast_rows:
         out = points.join(F.broadcast(renamed), _and(cond), how)
@@ -77,6 +80,13 @@ def range_join(
     return out.drop(*[f"__rk_{i}" for i in range(len(keys))])
 
 
+def materialize(df: DataFrame) -> DataFrame:
+    """Compute ``df`` once: checkpointed to the session's shared folder, or persisted when none is set."""
+    if df.sparkSession.sparkContext.getCheckpointDir():
+        return df.checkpoint(eager=True)
+    return df.persist()
+
+
 def _and(conds: Sequence[Column]) -> Column:
     out = conds[0]
     for c in conds[1:]:

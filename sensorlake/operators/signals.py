@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 
 from sensorlake.functions.calibration import celsius, fahrenheit
 from sensorlake.functions.values import clean_missing, is_valid_measurement
-from sensorlake.operators import ordered, ranges
+from sensorlake.operators import ordered, quantiles, ranges
 from sensorlake.schemas import CHANNELS, SIGNAL_COLUMNS
 
 ROW_KEY = ["sensor_id", "row_no"]
@@ -130,19 +130,23 @@ def with_gaps(signal: DataFrame, bucket_rows: int = ordered.DEFAULT_BUCKET_ROWS)
 def sample_rate(signal: DataFrame, approx: bool = False, bucket_rows: int = ordered.DEFAULT_BUCKET_ROWS) -> DataFrame:
     """Per sensor: ``n_rows``, the median gap between successive rows and ``rate_hz = 1000 / median``.
 
-    The exact median averages the two middle gaps of an even count;
-    ``approx=True`` uses a mergeable quantile sketch (rank error ~1/10000).
+    The exact median averages the two middle gaps of an even count and is
+    found by ``quantiles.exact_median``, which never holds a whole sensor in
+    one task; ``approx=True`` uses only the mergeable quantile sketch (rank
+    error at most 1/10000 of the gap count).
     """
     g = with_gaps(signal.select("sensor_id", "study_id", "respondent_id", "row_no", "ts_ms"), bucket_rows)
-    median = F.percentile_approx("gap_ms", 0.5, 10000) if approx else F.percentile("gap_ms", 0.5)
-    agg = g.groupBy("sensor_id").agg(
+    per = g.groupBy("sensor_id").agg(
         F.min("study_id").alias("study_id"),
         F.min("respondent_id").alias("respondent_id"),
         F.count(F.lit(1)).alias("n_rows"),
-        median.cast("double").alias("median_gap_ms"),
+        *([F.percentile_approx("gap_ms", 0.5, 10000).cast("double").alias("median_gap_ms")] if approx else []),
     )
+    if not approx:
+        medians = quantiles.exact_median(g, "sensor_id", "gap_ms", "median_gap_ms").drop("n")
+        per = per.join(medians, "sensor_id", "left")
     m = F.col("median_gap_ms")
-    return agg.withColumn("rate_hz", F.when(m != 0, F.lit(1000.0) / m))
+    return per.withColumn("rate_hz", F.when(m != 0, F.lit(1000.0) / m))
 
 
 def calibrate_temperature(samples: DataFrame, gain: float = 1.0) -> DataFrame:

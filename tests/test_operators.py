@@ -230,3 +230,26 @@ def test_clock_companion_of_other_length_rejects_the_sensor(spark):
     assert len(got) == 2
     reasons = sorted((r.sensor_id, r.reason) for r in quarantine.collect())
     assert reasons == [("b", "clock_length_mismatch"), ("c", "negative_ts")]
+
+
+@pytest.mark.parametrize("accuracy", [1, 50, 10_000])
+def test_exact_median_matches_a_sort(spark, accuracy):
+    import random
+
+    import numpy as np
+
+    from sensorlake.operators.quantiles import exact_median
+
+    rnd = random.Random(accuracy)
+    rows = []
+    for key, n in (("a", 1), ("b", 2), ("c", 1001), ("d", 4000)):
+        for _ in range(n):
+            rows.append((key, float(rnd.choice([rnd.gauss(10, 3), 16.5, 16.5, -2.0]))))
+    rows += [("e", None), ("c", None)]
+    df = spark.createDataFrame(rows, "k string, v double")
+    got = {r.k: (r.n, r.median) for r in exact_median(df, "k", "v", accuracy=accuracy).collect()}
+    for key in "abcd":
+        vals = [v for k, v in rows if k == key and v is not None]
+        assert got[key][0] == len(vals)
+        assert got[key][1] == pytest.approx(float(np.median(vals)))
+    assert got["e"] == (0, None)
