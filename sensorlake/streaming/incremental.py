@@ -28,20 +28,19 @@ from pyspark.sql.streaming import StreamingQuery
 from sensorlake.sinks.tables import write_partitioned
 
 
-def touched_filter(batch: DataFrame, keys: Sequence[str]) -> F.Column | None:
-    """A filter on ``keys`` selecting exactly the targets present in ``batch`` (targets of one micro-batch)."""
-    rows = batch.select(*keys).distinct().collect()
-    if not rows:
-        return None
+def touched_rows(landed: DataFrame, touched: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """Rows of ``landed`` whose ``keys`` equal (null-safely) those of a row of ``touched``.
+
+    A semi join on the landing table's partition columns: the targets of one
+    micro-batch stay distributed, however many there are, and Spark can prune
+    the landing partitions of untouched targets.
+    """
+    t = touched.select(*[F.col(k).alias(f"__t_{k}") for k in keys]).distinct()
     cond = None
-    for r in rows:
-        one = None
-        for k in keys:
-            v = r[k]
-            term = F.col(k).isNull() if v is None else (F.col(k) == F.lit(v))
-            one = term if one is None else one & term
-        cond = one if cond is None else cond | one
-    return cond
+    for k in keys:
+        term = F.col(k).eqNullSafe(F.col(f"__t_{k}"))
+        cond = term if cond is None else cond & term
+    return landed.join(t, cond, "left_semi")
 
 
 def run_incremental(
@@ -67,10 +66,11 @@ def run_incremental(
         spark = batch.sparkSession
         tagged = batch.withColumn("batch_id", F.lit(int(batch_id)))
         write_partitioned(tagged, landing, [*land_keys, "batch_id"], overwrite=True)
-        cond = touched_filter(batch, land_keys)
-        if cond is None:
+        everything = spark.read.schema(landing_schema).parquet(landing)
+        touched = everything.filter(F.col("batch_id") == F.lit(int(batch_id))).select(*land_keys)
+        if touched.isEmpty():
             return
-        landed = spark.read.schema(landing_schema).parquet(landing).filter(cond).drop("batch_id")
+        landed = touched_rows(everything, touched, land_keys).drop("batch_id")
         result = recompute(landed)
         write_partitioned(result, output, out_keys, overwrite=True, cluster_cols=cluster_cols)
 
