@@ -23,7 +23,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from sensorlake.operators.ranges import materialize
+from sensorlake.operators.joins import materialize
 
 DEFAULT_ACCURACY = 10_000
 # Keys with at most this many rows take the per-key table by broadcast.

@@ -27,6 +27,8 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from sensorlake.operators.joins import materialize
+
 DEFAULT_BROADCAST_ROWS = 2_000_000
 DEFAULT_BIN_MS = 60_000.0
 _BIN = "__bin"
@@ -80,13 +82,6 @@ def range_join(
     return out.drop(*[f"__rk_{i}" for i in range(len(keys))])
 
 
-def materialize(df: DataFrame) -> DataFrame:
-    """Compute ``df`` once: checkpointed to the session's shared folder, or persisted when none is set."""
-    if df.sparkSession.sparkContext.getCheckpointDir():
-        return df.checkpoint(eager=True)
-    return df.persist()
-
-
 def _and(conds: Sequence[Column]) -> Column:
     out = conds[0]
     for c in conds[1:]:

@@ -16,15 +16,20 @@ from pyspark.sql import functions as F
 
 from sensorlake.functions.calibration import celsius, fahrenheit
 from sensorlake.functions.values import clean_missing, is_valid_measurement
-from sensorlake.operators import ordered, quantiles, ranges
+from sensorlake.operators import joins, ordered, quantiles, ranges
 from sensorlake.schemas import CHANNELS, SIGNAL_COLUMNS
 
 ROW_KEY = ["sensor_id", "row_no"]
 
 
 def distinct_samples(samples: DataFrame) -> DataFrame:
-    """Samples with verbatim repeats removed (rows equal in ``sensor_id, row_no`` are copies)."""
-    return samples.dropDuplicates(ROW_KEY)
+    """Samples with verbatim repeats removed (rows equal in ``sensor_id, row_no`` are copies).
+
+    Hash-partitioned on ``(sensor_id, row_no)`` and then made distinct: a hash
+    aggregate with no sort, spread evenly however large one sensor is, and its
+    partitioning already suits the clock join on the same key.
+    """
+    return samples.repartition(*ROW_KEY).distinct()
 
 
 def clock_status(samples_distinct: DataFrame, clocks_distinct: DataFrame) -> DataFrame:
@@ -50,7 +55,7 @@ def ingest(samples: DataFrame, clock_corrections: DataFrame) -> tuple[DataFrame,
     ``clock_length_mismatch`` (``row_no`` null).
     """
     s = distinct_samples(samples)
-    c = clock_corrections.dropDuplicates(ROW_KEY)
+    c = clock_corrections.repartition(*ROW_KEY).distinct()
     status = clock_status(s, c)
     # One row per sensor with a companion clock: small, so the samples are joined to it without a shuffle.
     kept = s.join(status.select("sensor_id", "mismatch"), "sensor_id", "left").filter(
@@ -159,8 +164,17 @@ def calibrate_temperature(samples: DataFrame, gain: float = 1.0) -> DataFrame:
     )
 
 
+def of_sensors(df: DataFrame, sensors: DataFrame) -> DataFrame:
+    """Rows of ``df`` whose ``sensor_id`` is among ``sensors`` (broadcast when the list is small enough)."""
+    return joins.join_small(df, sensors.select("sensor_id").distinct(), ["sensor_id"], "left_semi")
+
+
 def skin_temperature(signal: DataFrame, choice: DataFrame, gain: float = 1.0, exact: bool = False) -> DataFrame:
-    """Calibrated temperature of each respondent's chosen skin sensor, one row per clean signal row."""
+    """Calibrated temperature of each respondent's chosen skin sensor, one row per clean signal row.
+
+    Pass ``signal`` already restricted to the chosen sensors (``of_sensors``
+    before ``clean_signals``) so that only their samples are de-duplicated.
+    """
     rows = signal.join(choice.select("sensor_id"), "sensor_id", "left_semi")
     f = fahrenheit("temp_raw", gain)
     return rows.select(

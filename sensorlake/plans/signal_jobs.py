@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from sensorlake.functions.values import is_number
-from sensorlake.operators import catalog, intervals, ordered, ranges, signals
+from sensorlake.operators import catalog, intervals, joins, ordered, ranges, signals
 from sensorlake.schemas import CHANNELS, SIGNAL_COLUMNS, TABLES
 from sensorlake.session import fresh_dir
 from sensorlake.sinks.annotated_csv import write_annotated_csv
@@ -144,8 +144,11 @@ def skin_temperature_calibrate(spark: SparkSession, base: str, gain: float = 1.0
 
 
 def skin_temperature_rows(t: StudyTables, gain: float = 1.0, exact: bool = False) -> DataFrame:
-    choice = catalog.skin_sensor_choice(t.sensors, t.respondents)
-    return signals.skin_temperature(clean(t), choice, gain, exact)
+    """Calibrated rows of each respondent's chosen skin sensor; only those sensors' samples are cleaned."""
+    choice = joins.materialize(catalog.skin_sensor_choice(t.sensors, t.respondents))
+    samples = signals.of_sensors(t.samples, choice)
+    clocks = signals.of_sensors(t.clock_corrections, choice)
+    return signals.skin_temperature(signals.clean_signals(samples, clocks), choice, gain, exact)
 
 
 def skin_temperature_flow(spark: SparkSession, base: str, gain: float = 1.0, exact: bool = False,
