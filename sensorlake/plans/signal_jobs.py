@@ -17,7 +17,7 @@ from sensorlake.operators import catalog, intervals, joins, ordered, ranges, sig
 from sensorlake.schemas import CHANNELS, SIGNAL_COLUMNS, TABLES
 from sensorlake.session import fresh_dir
 from sensorlake.sinks.annotated_csv import write_annotated_csv
-from sensorlake.sinks.tables import write_derived, write_partitioned
+from sensorlake.sinks.tables import row_chunk, write_derived, write_partitioned
 from sensorlake.sources.annotated_csv import list_targets, read_annotated_csv
 from sensorlake.sources.tables import StudyTables
 
@@ -53,7 +53,8 @@ def signal_ingest(spark: SparkSession, base: str, out: str | None = None) -> Dat
     t = StudyTables(spark, base)
     out = out or fresh_dir(spark, "signals")
     good, quarantine = signals.ingest(t.samples, t.clock_corrections)
-    write_partitioned(good, f"{out}/clean", ["study_id", "respondent_id"], cluster_cols=["sensor_id", "row_no"])
+    write_partitioned(good, f"{out}/clean", ["study_id", "respondent_id"], cluster_cols=["sensor_id", "row_no"],
+                      spread=["sensor_id", row_chunk()])
     quarantine.write.mode("overwrite").parquet(f"{out}/quarantine")
     return spark.read.schema(SIGNAL_SCHEMA).parquet(f"{out}/clean").select(*SIGNAL_COLUMNS)
 
@@ -163,7 +164,7 @@ def skin_temperature_flow(spark: SparkSession, base: str, gain: float = 1.0, exa
     t = StudyTables(spark, base)
     out = out or fresh_dir(spark, "derived")
     rows = skin_temperature_rows(t, gain, exact)
-    write_derived(rows, f"{out}/table", flow, cluster_cols=["sensor_id", "row_no"])
+    write_derived(rows, f"{out}/table", flow, cluster_cols=["sensor_id", "row_no"], spread=["sensor_id", row_chunk()])
     write_annotated_csv(
         rows, f"{out}/csv", ["study_id", "respondent_id"], ["ts_ms", "temp_f", "temp_c"], ["row_no"],
         kind="signals", version=version, flow_name=flow, sample_name="Skin temperature", script=flow,
@@ -212,7 +213,7 @@ def derived_signal_overwrite(spark: SparkSession, base: str, out: str | None = N
         if study is not None:
             rows = rows.filter(F.col("study_id") == F.lit(study))
         write_derived(rows.withColumn("run", F.lit(run)), path, flow, overwrite=overwrite,
-                      cluster_cols=["sensor_id", "row_no"])
+                      cluster_cols=["sensor_id", "row_no"], spread=["sensor_id", row_chunk()])
     stored = spark.read.schema(DERIVED_SCHEMA + ", run int").parquet(path)
     return stored.select("flow", "run", "study_id", "respondent_id", "sensor_id", "row_no", "ts_ms", "temp_f", "temp_c")
 

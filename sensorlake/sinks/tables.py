@@ -8,16 +8,29 @@ appends.  Spark's commit protocol publishes a job's files only when the job
 commits, so a run that was stopped part-way leaves nothing behind and can
 simply be run again.
 
-Before writing, rows are range-partitioned on the partition columns (and a
-tie-breaking row key), so each task writes few partition folders and a very
-large target is split over several tasks instead of one.
+Before writing, rows are hash-partitioned on the partition columns plus
+optional ``spread`` keys (such as the sensor and a chunk of ``row_no``,
+``row_chunk``) and sorted within each task by the partition and cluster
+columns: each task writes its folders one after another, a very large target
+is split over many tasks instead of one, and no sampling pass over the input
+is needed (as a range partitioning would).
 """
 
 from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
+
+
+# Rows per chunk of one target's positions when spreading a large target over tasks.
+DEFAULT_CHUNK_ROWS = 4 << 20
+
+
+def row_chunk(col: str = "row_no", rows: int = DEFAULT_CHUNK_ROWS) -> Column:
+    """A spread key: consecutive runs of ``rows`` positions of ``col``."""
+    return F.floor(F.col(col) / F.lit(int(rows)))
 
 
 def write_partitioned(
@@ -26,11 +39,15 @@ def write_partitioned(
     partition_cols: Sequence[str],
     overwrite: bool = True,
     cluster_cols: Sequence[str] = (),
+    spread: Sequence[Column | str] = (),
 ) -> None:
     """Write ``df`` as Parquet partitioned by ``partition_cols`` (dynamic overwrite or append)."""
     partition_cols = list(partition_cols)
     order = [*partition_cols, *[c for c in cluster_cols if c not in partition_cols]]
-    clustered = df.repartitionByRange(*order) if order else df
+    keys = [*partition_cols, *spread]
+    clustered = df.repartition(*keys) if keys else df
+    if order:
+        clustered = clustered.sortWithinPartitions(*order)
     writer = clustered.write.partitionBy(*partition_cols).option("partitionOverwriteMode", "dynamic")
     writer.mode("overwrite" if overwrite else "append").parquet(path)
 
@@ -42,11 +59,10 @@ def write_derived(
     target_col: str = "respondent_id",
     overwrite: bool = True,
     cluster_cols: Sequence[str] = (),
+    spread: Sequence[Column | str] = (),
 ) -> None:
     """Store a flow's derived rows partitioned by ``study_id``, ``flow`` and the target column."""
-    from pyspark.sql import functions as F
-
     if not flow:
         raise ValueError("a flow name is required")
     tagged = df.withColumn("flow", F.lit(flow))
-    write_partitioned(tagged, path, ["study_id", "flow", target_col], overwrite, cluster_cols)
+    write_partitioned(tagged, path, ["study_id", "flow", target_col], overwrite, cluster_cols, spread)

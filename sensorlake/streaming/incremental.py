@@ -54,25 +54,27 @@ def run_incremental(
     recompute: Callable[[DataFrame], DataFrame],
     cluster_cols: Sequence[str] = (),
     available_now: bool = True,
+    spread: Sequence = (),
 ) -> StreamingQuery:
     """Start the stream: land each micro-batch, then recompute and overwrite the touched output partitions.
 
     ``recompute`` maps the landed rows of the touched targets to output rows
-    carrying ``out_keys``.
+    carrying ``out_keys``.  ``spread`` keys split a large target over several
+    write tasks (see ``sinks.tables.write_partitioned``).
     """
     land_keys, out_keys = list(land_keys), list(out_keys)
 
     def each(batch: DataFrame, batch_id: int) -> None:
         spark = batch.sparkSession
         tagged = batch.withColumn("batch_id", F.lit(int(batch_id)))
-        write_partitioned(tagged, landing, [*land_keys, "batch_id"], overwrite=True)
+        write_partitioned(tagged, landing, [*land_keys, "batch_id"], overwrite=True, spread=spread)
         everything = spark.read.schema(landing_schema).parquet(landing)
         touched = everything.filter(F.col("batch_id") == F.lit(int(batch_id))).select(*land_keys)
         if touched.isEmpty():
             return
         landed = touched_rows(everything, touched, land_keys).drop("batch_id")
         result = recompute(landed)
-        write_partitioned(result, output, out_keys, overwrite=True, cluster_cols=cluster_cols)
+        write_partitioned(result, output, out_keys, overwrite=True, cluster_cols=cluster_cols, spread=spread)
 
     writer = source.writeStream.foreachBatch(each).option("checkpointLocation", checkpoint)
     writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime="10 seconds")

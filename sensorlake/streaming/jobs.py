@@ -7,6 +7,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from sensorlake.operators import intervals, signals
 from sensorlake.schemas import SIGNAL_COLUMNS, TABLES
+from sensorlake.sinks.tables import row_chunk
 from sensorlake.streaming.incremental import landed_schema, run_incremental
 
 
@@ -30,7 +31,7 @@ def signal_ingest_stream(
     return run_incremental(
         src, f"{root}/landing", f"{root}/table", f"{root}/checkpoint", ["study_id", "respondent_id"],
         ["study_id", "respondent_id"], landed_schema(spark, TABLES["samples"]), recompute,
-        cluster_cols=["sensor_id", "row_no"],
+        cluster_cols=["sensor_id", "row_no"], spread=["sensor_id", row_chunk()],
     )
 
 
