@@ -33,16 +33,26 @@ def distinct_samples(samples: DataFrame) -> DataFrame:
 
 
 def clock_status(samples_distinct: DataFrame, clocks_distinct: DataFrame) -> DataFrame:
-    """Per sensor with a companion clock: row counts of both and whether they differ."""
-    n_s = samples_distinct.groupBy("sensor_id").agg(F.count(F.lit(1)).alias("n_rows"))
-    n_c = clocks_distinct.groupBy("sensor_id").agg(F.count(F.lit(1)).alias("n_clock_rows"))
-    return n_c.join(n_s, "sensor_id", "left").select(
-        "sensor_id", F.coalesce("n_rows", F.lit(0)).alias("n_rows"), "n_clock_rows",
-        (F.coalesce("n_rows", F.lit(0)) != F.col("n_clock_rows")).alias("mismatch"),
+    """Per sensor with a companion clock: row counts of both and whether they differ.
+
+    Both counts come from one partially aggregated union rather than a join,
+    so the plan holds the de-duplicated inputs unchanged (no filter inferred
+    from a join key) and Spark reuses their shuffles for the main path instead
+    of de-duplicating the sample table a second time.
+    """
+    one, zero = F.lit(1).cast("long"), F.lit(0).cast("long")
+    tagged = samples_distinct.select("sensor_id", one.alias("__s"), zero.alias("__c")).unionByName(
+        clocks_distinct.select("sensor_id", zero.alias("__s"), one.alias("__c"))
+    )
+    per = tagged.groupBy("sensor_id").agg(F.sum("__s").alias("n_rows"), F.sum("__c").alias("n_clock_rows"))
+    return per.filter(F.col("n_clock_rows") > 0).select(
+        "sensor_id", "n_rows", "n_clock_rows", (F.col("n_rows") != F.col("n_clock_rows")).alias("mismatch"),
     )
 
 
-def ingest(samples: DataFrame, clock_corrections: DataFrame) -> tuple[DataFrame, DataFrame]:
+def ingest(
+    samples: DataFrame, clock_corrections: DataFrame, broadcast_rows: int = joins.DEFAULT_BROADCAST_ROWS,
+) -> tuple[DataFrame, DataFrame]:
     """Clean signal rows and the quarantined rest.
 
     Returns ``(clean, quarantine)``.  ``clean`` has one row per distinct
@@ -54,11 +64,18 @@ def ingest(samples: DataFrame, clock_corrections: DataFrame) -> tuple[DataFrame,
     ``nan_ts`` or ``negative_ts`` and one row per sensor rejected for
     ``clock_length_mismatch`` (``row_no`` null).
     """
-    s = distinct_samples(samples)
-    c = clock_corrections.repartition(*ROW_KEY).distinct()
-    status = clock_status(s, c)
-    # One row per sensor with a companion clock: small, so the samples are joined to it without a shuffle.
-    kept = s.join(status.select("sensor_id", "mismatch"), "sensor_id", "left").filter(
+    # Rows without a key belong to no sensor.  Stating the filters here keeps every use of ``s`` and ``c`` the
+    # same plan (the joins below would otherwise infer them on one path only), so each is shuffled once.
+    keyed = F.col("sensor_id").isNotNull() & F.col("row_no").isNotNull()
+    s = distinct_samples(samples.filter(keyed))
+    c = clock_corrections.filter(keyed).repartition(*ROW_KEY).distinct()
+    status = clock_status(s, c).select("sensor_id", "mismatch")
+    # One row per sensor with a companion clock.  Joining it by shuffle would move every sample by sensor, and one
+    # sensor may hold a third of them, so it is broadcast once a cheap count of clocked sensors proves it small.
+    n_clocked = clock_corrections.select("sensor_id").distinct().count()
+    if n_clocked <= broadcast_rows:
+        status = F.broadcast(status)
+    kept = s.join(status, "sensor_id", "left").filter(
         F.col("mismatch").isNull() | ~F.col("mismatch")
     )
     withclock = kept.join(c.withColumnRenamed("ts_ms", "__clock_ts"), ROW_KEY, "left").select(
