@@ -20,7 +20,9 @@ exact either way.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from collections.abc import Sequence
+
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from sensorlake.operators.joins import materialize
@@ -37,21 +39,28 @@ def exact_median(
     out: str = "median",
     accuracy: int = DEFAULT_ACCURACY,
     broadcast_keys: int = DEFAULT_BROADCAST_KEYS,
+    extra: Sequence[Column] = (),
 ) -> DataFrame:
     """Per ``key``: ``n`` (non-null values) and the exact median of ``value`` as ``out``.
 
     The median of an even count is the mean of the two middle values; a key
     whose values are all null has a null median.  Keys with no rows at all
-    are absent.
+    are absent.  ``extra`` are further named aggregates over ``values`` per
+    key, computed in the same pass as the sketch and returned as columns.
     """
-    v = values.select(key, value)
+    extra = list(extra)
     delta = 2.0 / accuracy
-    bounds = v.groupBy(key).agg(
+    bounds = values.groupBy(key).agg(
         F.count(value).alias("__n"),
         F.percentile_approx(value, [max(0.0, 0.5 - delta), min(1.0, 0.5 + delta)], accuracy).alias("__q"),
-    ).select(key, "__n", F.col("__q")[0].alias("__lo"), F.col("__q")[1].alias("__hi"))
+        *extra,
+    )
+    extra_cols = [c for c in bounds.columns if c not in (key, "__n", "__q")]
+    bounds = bounds.select(key, "__n", F.col("__q")[0].alias("__lo"), F.col("__q")[1].alias("__hi"), *extra_cols)
+    v = values.select(key, value)
     bounds = materialize(bounds)
-    small = F.broadcast(bounds) if bounds.count() <= broadcast_keys else bounds
+    few = bounds.count() <= broadcast_keys
+    small = F.broadcast(bounds.select(key, "__lo", "__hi")) if few else bounds.select(key, "__lo", "__hi")
     banded = v.filter(F.col(value).isNotNull()).join(small, key).filter(F.col(value) <= F.col("__hi"))
     band_value = F.when(F.col(value) >= F.col("__lo"), F.col(value))
     counts = banded.groupBy(key, band_value.alias("__v")).agg(F.count(F.lit(1)).alias("__c"))
@@ -74,8 +83,13 @@ def exact_median(
     missed = bounds.select(key, "__n").join(found.select(key), key, "left_anti")
     if missed.filter(F.col("__n") > 0).isEmpty():
         empty = missed.select(key, F.col("__n").alias("n"), F.lit(None).cast("double").alias(out))
-        return found.unionByName(empty)
-    direct = v.join(missed.select(key), key, "left_semi").groupBy(key).agg(
-        F.count(value).alias("n"), F.percentile(value, 0.5).cast("double").alias(out)
-    )
-    return found.unionByName(direct)
+        result = found.unionByName(empty)
+    else:
+        direct = v.join(missed.select(key), key, "left_semi").groupBy(key).agg(
+            F.count(value).alias("n"), F.percentile(value, 0.5).cast("double").alias(out)
+        )
+        result = found.unionByName(direct)
+    if not extra_cols:
+        return result
+    side = bounds.select(key, *extra_cols)
+    return result.join(F.broadcast(side) if few else side, key)

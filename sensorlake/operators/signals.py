@@ -17,6 +17,7 @@ from pyspark.sql import functions as F
 from sensorlake.functions.calibration import celsius, fahrenheit
 from sensorlake.functions.values import clean_missing, is_valid_measurement
 from sensorlake.operators import joins, ordered, quantiles, ranges
+from sensorlake.operators.joins import materialize
 from sensorlake.schemas import CHANNELS, SIGNAL_COLUMNS
 
 ROW_KEY = ["sensor_id", "row_no"]
@@ -158,15 +159,22 @@ def sample_rate(signal: DataFrame, approx: bool = False, bucket_rows: int = orde
     error at most 1/10000 of the gap count).
     """
     g = with_gaps(signal.select("sensor_id", "study_id", "respondent_id", "row_no", "ts_ms"), bucket_rows)
-    per = g.groupBy("sensor_id").agg(
+    g = g.select("sensor_id", "study_id", "respondent_id", "gap_ms")
+    per_sensor = [
         F.min("study_id").alias("study_id"),
         F.min("respondent_id").alias("respondent_id"),
         F.count(F.lit(1)).alias("n_rows"),
-        *([F.percentile_approx("gap_ms", 0.5, 10000).cast("double").alias("median_gap_ms")] if approx else []),
-    )
-    if not approx:
-        medians = quantiles.exact_median(g, "sensor_id", "gap_ms", "median_gap_ms").drop("n")
-        per = per.join(medians, "sensor_id", "left")
+    ]
+    if approx:
+        per = g.groupBy("sensor_id").agg(
+            *per_sensor, F.percentile_approx("gap_ms", 0.5, 10000).cast("double").alias("median_gap_ms")
+        )
+    else:
+        # The exact median reads the gaps twice (sketch, then band); the thin gap table is written once so the
+        # second read does not repeat the de-duplication and the bucketed lag.
+        per = quantiles.exact_median(
+            materialize(g), "sensor_id", "gap_ms", "median_gap_ms", extra=per_sensor
+        ).drop("n")
     m = F.col("median_gap_ms")
     return per.withColumn("rate_hz", F.when(m != 0, F.lit(1000.0) / m))
 
