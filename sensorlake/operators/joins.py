@@ -22,11 +22,18 @@ def materialize(df: DataFrame) -> DataFrame:
     return df.persist()
 
 
+def small_side(small: DataFrame, broadcast_rows: int = DEFAULT_BROADCAST_ROWS) -> DataFrame:
+    """``small`` computed once and marked for broadcast when it has at most ``broadcast_rows`` rows.
+
+    The result can be joined to several large inputs without being computed or counted again.
+    """
+    small = materialize(small)
+    return F.broadcast(small) if small.count() <= broadcast_rows else small
+
+
 def join_small(
     big: DataFrame, small: DataFrame, keys: Sequence[str], how: str = "inner",
     broadcast_rows: int = DEFAULT_BROADCAST_ROWS,
 ) -> DataFrame:
     """``big.join(small, keys, how)``, broadcasting ``small`` when it has at most ``broadcast_rows`` rows."""
-    small = materialize(small)
-    side = F.broadcast(small) if small.count() <= broadcast_rows else small
-    return big.join(side, list(keys), how)
+    return big.join(small_side(small, broadcast_rows), list(keys), how)

@@ -189,9 +189,14 @@ def calibrate_temperature(samples: DataFrame, gain: float = 1.0) -> DataFrame:
     )
 
 
-def of_sensors(df: DataFrame, sensors: DataFrame) -> DataFrame:
-    """Rows of ``df`` whose ``sensor_id`` is among ``sensors`` (broadcast when the list is small enough)."""
-    return joins.join_small(df, sensors.select("sensor_id").distinct(), ["sensor_id"], "left_semi")
+def sensor_ids(sensors: DataFrame) -> DataFrame:
+    """The distinct ``sensor_id`` of ``sensors``, computed once and broadcast when the list is small enough."""
+    return joins.small_side(sensors.select("sensor_id").distinct())
+
+
+def of_sensors(df: DataFrame, ids: DataFrame) -> DataFrame:
+    """Rows of ``df`` whose ``sensor_id`` is in ``ids`` (from ``sensor_ids``, shared by every input it filters)."""
+    return df.join(ids, "sensor_id", "left_semi")
 
 
 def skin_temperature(signal: DataFrame, choice: DataFrame, gain: float = 1.0, exact: bool = False) -> DataFrame:

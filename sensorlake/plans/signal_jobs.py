@@ -147,9 +147,10 @@ def skin_temperature_calibrate(spark: SparkSession, base: str, gain: float = 1.0
 def skin_temperature_rows(t: StudyTables, gain: float = 1.0, exact: bool = False) -> DataFrame:
     """Calibrated rows of each respondent's chosen skin sensor; only those sensors' samples are cleaned."""
     choice = joins.materialize(catalog.skin_sensor_choice(t.sensors, t.respondents))
-    samples = signals.of_sensors(t.samples, choice)
-    clocks = signals.of_sensors(t.clock_corrections, choice)
-    return signals.skin_temperature(signals.clean_signals(samples, clocks), choice, gain, exact)
+    ids = signals.sensor_ids(choice)
+    samples = signals.of_sensors(t.samples, ids)
+    clocks = signals.of_sensors(t.clock_corrections, ids)
+    return signals.skin_temperature(signals.clean_signals(samples, clocks), ids, gain, exact)
 
 
 def skin_temperature_flow(spark: SparkSession, base: str, gain: float = 1.0, exact: bool = False,
