@@ -156,3 +156,31 @@ def metric_descriptions(t: StudyTables) -> DataFrame:
 def aoi_metadata_groups(spark: SparkSession, base: str) -> DataFrame:
     """Nest the stored metrics' descriptions under their group, as JSON, in metric order."""
     return nest_descriptions(metric_descriptions(StudyTables(spark, base)), "position")
+
+
+def aoi_dwell_summary(spark: SparkSession, base: str) -> DataFrame:
+    """Per stimulus and AOI: mean stored dwell time and time to first fixation across respondents.
+
+    NaN and the missing-value sentinel are left out.  Each respondent counts
+    once: a respondent's stored rows for an AOI are averaged first, then the
+    respondents' values are averaged, so a respondent with repeated results
+    does not outweigh the others.  ``n_dwell`` and ``n_ttff`` count the
+    respondents that have a usable value; AOIs without a definition are left
+    out, since they have no stimulus.  Both steps are partially aggregated
+    before their shuffles, so one AOI seen by most respondents costs no more
+    than any other.
+    """
+    t = StudyTables(spark, base)
+    per = t.aoi_metrics.groupBy("aoi_id", "respondent_id").agg(
+        F.avg(clean_missing("dwell_time_ms")).alias("__dwell"), F.avg(clean_missing("ttff_ms")).alias("__ttff")
+    )
+    stats = per.groupBy("aoi_id").agg(
+        F.count(F.lit(1)).alias("n_respondents"),
+        F.count("__dwell").alias("n_dwell"), F.avg("__dwell").alias("mean_dwell_time_ms"),
+        F.count("__ttff").alias("n_ttff"), F.avg("__ttff").alias("mean_ttff_ms"),
+    )
+    defs = t.aoi_definitions.select("aoi_id", "study_id", "stimulus_id", F.col("name").alias("aoi_name"))
+    return stats.join(defs, "aoi_id", "inner").select(
+        "study_id", "stimulus_id", "aoi_id", "aoi_name", "n_respondents", "n_dwell", "mean_dwell_time_ms",
+        "n_ttff", "mean_ttff_ms",
+    )

@@ -187,3 +187,18 @@ FROM d JOIN respondents r ON r.respondent_id = d.respondent_id
 LEFT JOIN studies s ON s.study_id = r.study_id
 LEFT JOIN aoi_definitions a ON a.aoi_id = d.aoi_id
 """
+
+AOI_DWELL_SUMMARY = """
+WITH clean AS (
+    SELECT aoi_id, respondent_id,
+           CASE WHEN CAST(dwell_time_ms AS VARCHAR) IN ('nan', '-nan') OR dwell_time_ms = -123456 THEN NULL
+                ELSE dwell_time_ms END AS dwell,
+           CASE WHEN CAST(ttff_ms AS VARCHAR) IN ('nan', '-nan') OR ttff_ms = -123456 THEN NULL ELSE ttff_ms END AS ttff
+    FROM aoi_metrics
+),
+per AS (SELECT aoi_id, respondent_id, avg(dwell) AS dwell, avg(ttff) AS ttff FROM clean GROUP BY ALL)
+SELECT a.study_id, a.stimulus_id, p.aoi_id, a.name AS aoi_name, count(*) AS n_respondents,
+       count(p.dwell) AS n_dwell, avg(p.dwell) AS mean_dwell_time_ms, count(p.ttff) AS n_ttff, avg(p.ttff) AS mean_ttff_ms
+FROM per p JOIN aoi_definitions a ON a.aoi_id = p.aoi_id
+GROUP BY a.study_id, a.stimulus_id, p.aoi_id, a.name
+"""

@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from sensorlake.functions.values import is_number
-from sensorlake.operators import catalog, intervals, joins, ordered, ranges, signals
+from sensorlake.operators import catalog, intervals, joins, ordered, quantiles, ranges, signals
 from sensorlake.schemas import CHANNELS, SIGNAL_COLUMNS, TABLES
 from sensorlake.session import fresh_dir
 from sensorlake.sinks.annotated_csv import write_annotated_csv
@@ -517,3 +517,111 @@ def annotated_csv_write(spark: SparkSession, base: str, out: str | None = None)
     out = out or fresh_dir(spark, "signal_csv")
     write_sensor_csv(t, out)
     return read_annotated_csv(list_targets(spark, out, "sensor_id", "*.txt"))
+
+
+# ------------------------------------------------------------------ coverage and segment quality
+
+
+def respondent_stimulus_coverage(spark: SparkSession, base: str, max_gap_factor: float = 2.0) -> DataFrame:
+    """Per respondent, closed stimulus interval and sensor: how much of the interval the clean samples cover.
+
+    A gap between two successive rows of a sensor (by ``row_no``) counts as
+    covered time when both rows lie inside the interval and the gap is
+    between 0 and ``max_gap_factor`` times the sensor's exact median gap;
+    longer gaps are dropouts.  ``coverage`` is the covered time over the
+    interval's length (null for an empty interval).  Every sensor of the
+    respondent with clean rows gets a row for every interval, with zeros
+    where it recorded nothing.  Intervals whose bounds are not numbers in
+    order are left out.
+
+    The previous row comes from the bucketed lag (no per-sensor window), rows
+    meet intervals through the range join, and the per-sensor medians are a
+    table of one row per sensor, broadcast after a count.
+    """
+    t = StudyTables(spark, base)
+    rows = clean(t)
+    rates = signals.sample_rate(rows)
+    medians = joins.small_side(rates.select("sensor_id", "study_id", "respondent_id", "median_gap_ms"))
+    gaps = signals.with_gaps(rows.select("sensor_id", "study_id", "respondent_id", "row_no", "ts_ms"))
+    iv = closed_stimulus_intervals(t).filter(is_number("start_ms") & is_number("end_ms") & (F.col("start_ms") <= F.col("end_ms")))
+    iv = joins.materialize(iv.select(
+        "study_id", "respondent_id", F.col("interval_id").alias("stimulus_id"), "marker_row_no", "start_ms", "end_ms",
+    ))
+    inside = ranges.range_join(
+        gaps, iv.select(
+            "study_id", "respondent_id", F.col("stimulus_id").alias("__stim"), F.col("marker_row_no").alias("__mrow"),
+            F.col("start_ms").alias("__start"), F.col("end_ms").alias("__end"),
+        ),
+        ["study_id", "respondent_id"], start="__start", end="__end",
+    ).join(medians.select("sensor_id", "median_gap_ms"), "sensor_id")
+    gap, prev = F.col("gap_ms"), F.col("ts_ms") - F.col("gap_ms")
+    counted = (
+        prev.between(F.col("__start"), F.col("__end")) & (gap >= 0)
+        & (gap <= F.lit(float(max_gap_factor)) * F.col("median_gap_ms"))
+    )
+    per = inside.groupBy(
+        "study_id", "respondent_id", F.col("__stim").alias("stimulus_id"), F.col("__mrow").alias("marker_row_no"),
+        "sensor_id",
+    ).agg(
+        F.count(F.lit(1)).alias("__n"), F.sum(F.when(counted, gap).otherwise(F.lit(0.0))).alias("__covered")
+    )
+    keys = ["study_id", "respondent_id", "stimulus_id", "marker_row_no", "sensor_id"]
+    pairs = iv.join(medians.select("sensor_id", "study_id", "respondent_id"), ["study_id", "respondent_id"])
+    length = F.col("end_ms") - F.col("start_ms")
+    covered = F.coalesce("__covered", F.lit(0.0))
+    return pairs.join(per, keys, "left").select(
+        *keys, "start_ms", "end_ms", F.coalesce("__n", F.lit(0).cast("long")).alias("n_samples"),
+        covered.alias("covered_ms"), F.when(length > 0, covered / length).alias("coverage"),
+    )
+
+
+def sensor_kind(sensors: DataFrame) -> DataFrame:
+    """Recording sensors (not slide events, not derived results) with their kind: the device, else the name."""
+    return sensors.filter((F.col("source_type") == "Sensor") & ~F.coalesce(F.col("device") == "R Analysis", F.lit(False))) \
+        .select("sensor_id", F.coalesce("device", "name").alias("sensor_kind"))
+
+
+def segment_signal_quality(spark: SparkSession, base: str, late_after_s: float = 3600.0) -> DataFrame:
+    """Per segment and sensor kind: shares of clean and of late rows, and the median sample rate of members.
+
+    Over the recording sensors of the segment's member respondents:
+    ``clean_share`` is clean rows over distinct rows, ``late_share`` is rows
+    that landed more than ``late_after_s`` after they were recorded over
+    distinct rows, and ``median_rate_hz`` is the exact median of the member
+    sensors' rates.  A respondent in several segments counts in each.
+
+    Per-sensor figures are computed once over all samples (partial
+    aggregation, the bucketed lag, the banded exact median); only the small
+    per-sensor table meets the memberships.
+    """
+    t = StudyTables(spark, base)
+    distinct = signals.distinct_samples(
+        t.samples.select("sensor_id", "row_no", "ts_ms", "arrived_at")
+    ).join(joins.small_side(t.sensors.select("sensor_id", "recording_start")), "sensor_id", "left")
+    delay = F.expr("timestampdiff(MICROSECOND, recording_start, arrived_at)") / F.lit(1e6) - F.col("ts_ms") / F.lit(1000.0)
+    counts = distinct.groupBy("sensor_id").agg(
+        F.count(F.lit(1)).alias("n_rows"),
+        F.count(F.when(is_number("ts_ms") & (delay > F.lit(float(late_after_s))), 1)).alias("n_late"),
+    )
+    rates = signals.sample_rate(clean(t)).select("sensor_id", F.col("n_rows").alias("n_clean"), "rate_hz")
+    per_sensor = joins.materialize(
+        sensor_kind(t.sensors).join(counts, "sensor_id", "inner").join(rates, "sensor_id", "left")
+        .join(t.sensors.select("sensor_id", "respondent_id"), "sensor_id")
+    )
+    members = catalog.segment_members(t.studies, t.respondents).filter(F.col("respondent_id").isNotNull()) \
+        .select("study_id", "segment_id", "respondent_id").distinct()
+    rows = members.join(per_sensor, "respondent_id").withColumn(
+        "__group", F.struct("study_id", "segment_id", "sensor_kind")
+    )
+    totals = rows.groupBy("__group").agg(
+        F.countDistinct("respondent_id").alias("n_respondents"), F.count(F.lit(1)).alias("n_sensors"),
+        F.sum("n_rows").alias("n_rows"), F.sum(F.coalesce("n_clean", F.lit(0))).alias("n_clean"),
+        F.sum("n_late").alias("n_late"),
+    )
+    medians = quantiles.exact_median(rows, "__group", "rate_hz", "median_rate_hz").select("__group", "median_rate_hz")
+    return totals.join(medians, "__group", "left").select(
+        F.col("__group.study_id").alias("study_id"), F.col("__group.segment_id").alias("segment_id"),
+        F.col("__group.sensor_kind").alias("sensor_kind"), "n_respondents", "n_sensors", "n_rows", "n_clean", "n_late",
+        (F.col("n_clean") / F.col("n_rows")).alias("clean_share"), (F.col("n_late") / F.col("n_rows")).alias("late_share"),
+        "median_rate_hz",
+    )

@@ -385,3 +385,72 @@ WHERE EXISTS (SELECT 1 FROM signal s WHERE s.study_id = i.study_id AND s.respond
                 AND s.ts_ms BETWEEN i.start_ms AND i.end_ms)
 GROUP BY ALL
 """
+
+RESPONDENT_STIMULUS_COVERAGE = f"""
+WITH {SIGNAL_CTE}, {INTERVALS_CTE},
+closed AS (
+    SELECT study_id, respondent_id, interval_id AS stimulus_id, marker_row_no, start_ms, end_ms
+    FROM stimulus_intervals
+    WHERE end_ms IS NOT NULL AND NOT (CAST(start_ms AS VARCHAR) IN ('nan', '-nan'))
+      AND NOT (CAST(end_ms AS VARCHAR) IN ('nan', '-nan')) AND start_ms <= end_ms
+),
+gaps AS (
+    SELECT sensor_id, study_id, respondent_id, row_no, ts_ms,
+           ts_ms - lag(ts_ms) OVER (PARTITION BY sensor_id ORDER BY row_no) AS gap
+    FROM signal
+),
+rates AS (
+    SELECT sensor_id, min(study_id) AS study_id, min(respondent_id) AS respondent_id, median(gap) AS med
+    FROM gaps GROUP BY sensor_id
+),
+per AS (
+    SELECT c.study_id, c.respondent_id, c.stimulus_id, c.marker_row_no, g.sensor_id, count(*) AS n,
+           sum(CASE WHEN g.ts_ms - g.gap BETWEEN c.start_ms AND c.end_ms AND g.gap >= 0 AND g.gap <= 2 * r.med
+                    THEN g.gap ELSE 0 END) AS covered
+    FROM gaps g
+    JOIN closed c ON c.study_id = g.study_id AND c.respondent_id = g.respondent_id
+                 AND g.ts_ms BETWEEN c.start_ms AND c.end_ms
+    JOIN rates r ON r.sensor_id = g.sensor_id
+    GROUP BY ALL
+)
+SELECT c.study_id, c.respondent_id, c.stimulus_id, c.marker_row_no, r.sensor_id, c.start_ms, c.end_ms,
+       coalesce(p.n, 0) AS n_samples, coalesce(p.covered, 0.0) AS covered_ms,
+       CASE WHEN c.end_ms - c.start_ms > 0 THEN coalesce(p.covered, 0.0) / (c.end_ms - c.start_ms) END AS coverage
+FROM closed c
+JOIN rates r ON r.study_id = c.study_id AND r.respondent_id = c.respondent_id
+LEFT JOIN per p ON p.study_id = c.study_id AND p.respondent_id = c.respondent_id AND p.stimulus_id = c.stimulus_id
+               AND p.marker_row_no = c.marker_row_no AND p.sensor_id = r.sensor_id
+"""
+
+SEGMENT_SIGNAL_QUALITY = f"""
+WITH {SIGNAL_CTE}, {SEGMENTS_CTE},
+gaps AS (SELECT sensor_id, ts_ms - lag(ts_ms) OVER (PARTITION BY sensor_id ORDER BY row_no) AS gap FROM signal),
+rates AS (
+    SELECT sensor_id, count(*) AS n_clean,
+           CASE WHEN median(gap) = 0 THEN NULL ELSE 1000 / median(gap) END AS rate_hz
+    FROM gaps GROUP BY sensor_id
+),
+counts AS (
+    SELECT d.sensor_id, count(*) AS n_rows,
+           count(*) FILTER (WHERE NOT (CAST(d.ts_ms AS VARCHAR) IN ('nan', '-nan'))
+                              AND (epoch_us(d.arrived_at) - epoch_us(s.recording_start)) / 1e6 - d.ts_ms / 1000 > 3600)
+               AS n_late
+    FROM distinct_samples d LEFT JOIN sensors s ON s.sensor_id = d.sensor_id
+    GROUP BY d.sensor_id
+),
+kinds AS (
+    SELECT sensor_id, respondent_id, coalesce(device, name) AS sensor_kind FROM sensors
+    WHERE source_type = 'Sensor' AND device IS DISTINCT FROM 'R Analysis'
+),
+per_sensor AS (
+    SELECT k.respondent_id, k.sensor_kind, c.n_rows, c.n_late, r.n_clean, r.rate_hz
+    FROM kinds k JOIN counts c USING (sensor_id) LEFT JOIN rates r USING (sensor_id)
+),
+members AS (SELECT DISTINCT study_id, segment_id, respondent_id FROM segment_members WHERE respondent_id IS NOT NULL)
+SELECT m.study_id, m.segment_id, p.sensor_kind, count(DISTINCT m.respondent_id) AS n_respondents,
+       count(*) AS n_sensors, sum(p.n_rows) AS n_rows, sum(coalesce(p.n_clean, 0)) AS n_clean, sum(p.n_late) AS n_late,
+       sum(coalesce(p.n_clean, 0)) / sum(p.n_rows) AS clean_share, sum(p.n_late) / sum(p.n_rows) AS late_share,
+       median(p.rate_hz) AS median_rate_hz
+FROM members m JOIN per_sensor p ON p.respondent_id = m.respondent_id
+GROUP BY m.study_id, m.segment_id, p.sensor_kind
+"""
