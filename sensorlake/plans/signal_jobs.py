@@ -441,7 +441,8 @@ def late_sample_report(spark: SparkSession, base: str, threshold_s: float = 3600
     t = StudyTables(spark, base)
     rows = signals.distinct_samples(t.samples.select("sensor_id", "row_no", "study_id", "respondent_id", "ts_ms",
                                                      "arrived_at")).filter(is_number("ts_ms"))
-    starts = t.sensors.select("sensor_id", "recording_start")
+    # One row per sensor, broadcast after a count, so the samples are never shuffled by (possibly hot) sensor.
+    starts = joins.small_side(t.sensors.select("sensor_id", "recording_start"))
     delay = (
         F.expr("timestampdiff(MICROSECOND, recording_start, arrived_at)") / F.lit(1e6) - F.col("ts_ms") / F.lit(1000.0)
     )
