@@ -9,9 +9,13 @@ thin band of candidates and sorts only those:
    gives per key two values whose ranks bracket the middle rank for certain,
    since the sketch's rank error is at most ``n / accuracy``;
 2. one partially aggregated pass counts, per key, the values below the band
-   and the occurrences of each distinct value inside it;
-3. a window over those few distinct values per key finds the values at the
-   middle ranks by cumulative count.
+   and the occurrences of each distinct value inside it, tagged with one of
+   ``sub_buckets`` equal-width slices of the band;
+3. a window over the slice totals (at most ``sub_buckets + 1`` rows per key)
+   finds the slice holding each middle rank, and a window over the distinct
+   values of that slice alone finds the value at the rank.  The band holds
+   about ``4 n / accuracy`` values, which still grows with the key, so no
+   window ever spans the whole band of a large key.
 
 Keys whose band misses the middle rank (which the sketch's error bound rules
 out) are answered by the direct ``percentile`` aggregate, so the result is
@@ -30,6 +34,8 @@ from sensorlake.operators.joins import materialize
 DEFAULT_ACCURACY = 10_000
 # Keys with at most this many rows take the per-key table by broadcast.
 DEFAULT_BROADCAST_KEYS = 1_000_000
+# Equal-width slices of each key's band; only the slices holding the middle ranks are sorted.
+DEFAULT_SUB_BUCKETS = 4096
 
 
 def exact_median(
@@ -40,6 +46,7 @@ def exact_median(
     accuracy: int = DEFAULT_ACCURACY,
     broadcast_keys: int = DEFAULT_BROADCAST_KEYS,
     extra: Sequence[Column] = (),
+    sub_buckets: int = DEFAULT_SUB_BUCKETS,
 ) -> DataFrame:
     """Per ``key``: ``n`` (non-null values) and the exact median of ``value`` as ``out``.
 
@@ -62,19 +69,44 @@ def exact_median(
     few = bounds.count() <= broadcast_keys
     small = F.broadcast(bounds.select(key, "__lo", "__hi")) if few else bounds.select(key, "__lo", "__hi")
     banded = v.filter(F.col(value).isNotNull()).join(small, key).filter(F.col(value) <= F.col("__hi"))
-    band_value = F.when(F.col(value) >= F.col("__lo"), F.col(value))
-    counts = banded.groupBy(key, band_value.alias("__v")).agg(F.count(F.lit(1)).alias("__c"))
-    w = Window.partitionBy(key).orderBy(F.col("__v").asc_nulls_first())
-    cum = F.sum("__c").over(w.rowsBetween(Window.unboundedPreceding, 0))
-    ranked = counts.join(bounds.select(key, "__n"), key).select(
-        key, "__v", "__n", cum.alias("__cum"), (cum - F.col("__c")).alias("__before")
+    x, lo, hi = F.col(value), F.col("__lo"), F.col("__hi")
+    n_sub = F.lit(int(sub_buckets))
+    # Slice -1 holds the values below the band; slices follow value order, so slice totals add up in rank order.
+    slice_no = (
+        F.when(x < lo, F.lit(-1))
+        .when(hi > lo, F.least(F.floor((x - lo) / (hi - lo) * n_sub), n_sub - 1))
+        .otherwise(F.lit(0))
+        .cast("long")
+    )
+    band_value = F.when(x >= lo, x)
+    counts = materialize(
+        banded.groupBy(key, slice_no.alias("__s"), band_value.alias("__v")).agg(F.count(F.lit(1)).alias("__c"))
     )
     k1 = F.floor((F.col("__n") + 1) / 2)
     k2 = F.ceil((F.col("__n") + 1) / 2)
 
+    def holds(k):
+        return (F.col("__before") < k) & (k <= F.col("__cum"))
+
+    slices = counts.groupBy(key, "__s").agg(F.sum("__c").alias("__c"))
+    w = Window.partitionBy(key).orderBy("__s")
+    cum = F.sum("__c").over(w.rowsBetween(Window.unboundedPreceding, 0))
+    totals = slices.join(bounds.select(key, "__n"), key).select(
+        key, "__s", "__n", cum.alias("__cum"), (cum - F.col("__c")).alias("__before")
+    )
+    # At most two slices per key: the ones holding the two middle ranks.
+    chosen = totals.filter((F.col("__s") >= 0) & (holds(k1) | holds(k2))).select(
+        key, "__s", "__n", F.col("__before").alias("__offset")
+    )
+    chosen = F.broadcast(chosen) if few else chosen
+    inside = Window.partitionBy(key, "__s").orderBy("__v")
+    cum_in = F.col("__offset") + F.sum("__c").over(inside.rowsBetween(Window.unboundedPreceding, 0))
+    ranked = counts.join(chosen, [key, "__s"]).select(
+        key, "__v", "__n", cum_in.alias("__cum"), (cum_in - F.col("__c")).alias("__before")
+    )
+
     def at(k):
-        hit = F.col("__v").isNotNull() & (F.col("__before") < k) & (k <= F.col("__cum"))
-        return F.max(F.when(hit, F.col("__v")))
+        return F.max(F.when(F.col("__v").isNotNull() & holds(k), F.col("__v")))
 
     picked = materialize(ranked.groupBy(key, "__n").agg(at(k1).alias("__v1"), at(k2).alias("__v2")))
     found = picked.filter(F.col("__v1").isNotNull() & F.col("__v2").isNotNull()).select(

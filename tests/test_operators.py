@@ -253,3 +253,24 @@ def test_exact_median_matches_a_sort(spark, accuracy):
         assert got[key][0] == len(vals)
         assert got[key][1] == pytest.approx(float(np.median(vals)))
     assert got["e"] == (0, None)
+
+
+@pytest.mark.parametrize("sub_buckets", [1, 2, 7, 4096])
+def test_exact_median_slices_match_a_sort(spark, sub_buckets):
+    import random
+
+    import numpy as np
+
+    from sensorlake.operators.quantiles import exact_median
+
+    rnd = random.Random(sub_buckets)
+    rows = [("split", float(x)) for x in range(10)]  # the two middle values, 4 and 5, fall in different halves
+    rows += [("ties", 3.0)] * 9 + [("ties", 8.0)] * 2
+    rows += [("spread", rnd.uniform(-1e6, 1e6)) for _ in range(999)]
+    rows += [("one", 42.0), ("none", None), ("split", None)]
+    df = spark.createDataFrame(rows, "k string, v double")
+    got = {r.k: (r.n, r.median) for r in exact_median(df, "k", "v", accuracy=1, sub_buckets=sub_buckets).collect()}
+    for key in ("split", "ties", "spread", "one"):
+        vals = [v for k, v in rows if k == key and v is not None]
+        assert got[key] == (len(vals), pytest.approx(float(np.median(vals))))
+    assert got["none"] == (0, None)
