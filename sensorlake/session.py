@@ -16,10 +16,18 @@ RECOMMENDED_CONF = {
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.coalescePartitions.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",
+    # Shuffle partitions are coalesced towards this size at run time; scan splits are cut to the same size.
+    "spark.sql.adaptive.advisoryPartitionSizeInBytes": "256m",
+    "spark.sql.files.maxPartitionBytes": "256m",
     "spark.sql.sources.partitionOverwriteMode": "dynamic",
     "spark.sql.session.timeZone": "UTC",
 }
 
+# Bytes of input per shuffle partition before adaptive coalescing, and the bounds on the partition count.
+PARTITION_BYTES = 256 << 20
+MIN_SHUFFLE_PARTITIONS = 200
+MAX_SHUFFLE_PARTITIONS = 100_000
+
 
 def shared_dir(spark: SparkSession) -> str:
     """The cluster's shared checkpoint folder, from the session."""
@@ -36,7 +44,27 @@ def fresh_dir(spark: SparkSession, name: str) -> str:
     return f"{shared_dir(spark)}/sensorlake/{name}/{uuid.uuid4().hex}"
 
 
-def apply_recommended(spark: SparkSession) -> None:
-    """Set the session options the jobs are designed for (adaptive execution, dynamic overwrite)."""
+def shuffle_partitions_for(input_bytes: int, partition_bytes: int = PARTITION_BYTES) -> int:
+    """A shuffle partition count that gives each task about ``partition_bytes`` of the input.
+
+    The widest shuffles (de-duplicating the samples, the clock join) move
+    about the whole sample table, so sizing by its bytes keeps every task's
+    share within executor memory; adaptive execution then merges partitions
+    that came out small.
+    """
+    wanted = -(-int(input_bytes) // int(partition_bytes))
+    return max(MIN_SHUFFLE_PARTITIONS, min(MAX_SHUFFLE_PARTITIONS, wanted))
+
+
+def apply_recommended(spark: SparkSession, input_bytes: int | None = None) -> None:
+    """Set the session options the jobs are designed for (adaptive execution, dynamic overwrite).
+
+    With ``input_bytes`` (the size of the sample table on storage), the
+    shuffle partition count is sized for it as well.
+    """
     for key, value in RECOMMENDED_CONF.items():
         spark.conf.set(key, value)
+    if input_bytes is not None:
+        n = shuffle_partitions_for(input_bytes)
+        spark.conf.set("spark.sql.shuffle.partitions", str(n))
+        spark.conf.set("spark.sql.adaptive.coalescePartitions.initialPartitionNum", str(n))

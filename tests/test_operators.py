@@ -274,3 +274,11 @@ def test_exact_median_slices_match_a_sort(spark, sub_buckets):
         vals = [v for k, v in rows if k == key and v is not None]
         assert got[key] == (len(vals), pytest.approx(float(np.median(vals))))
     assert got["none"] == (0, None)
+
+
+def test_shuffle_partitions_follow_the_input_size():
+    from sensorlake.session import MAX_SHUFFLE_PARTITIONS, MIN_SHUFFLE_PARTITIONS, PARTITION_BYTES, shuffle_partitions_for
+
+    assert shuffle_partitions_for(0) == MIN_SHUFFLE_PARTITIONS
+    assert shuffle_partitions_for(1000 * PARTITION_BYTES + 1) == 1001
+    assert shuffle_partitions_for(100 * 10**12) == MAX_SHUFFLE_PARTITIONS
