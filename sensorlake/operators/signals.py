@@ -34,51 +34,62 @@ def distinct_samples(samples: DataFrame) -> DataFrame:
 
 
 def clock_status(samples_distinct: DataFrame, clocks_distinct: DataFrame) -> DataFrame:
-    """Per sensor with a companion clock: row counts of both and whether they differ.
+    """Per sensor with a companion clock: its study and respondent, row counts of both and whether they differ.
 
     Both counts come from one partially aggregated union rather than a join,
     so the plan holds the de-duplicated inputs unchanged (no filter inferred
     from a join key) and Spark reuses their shuffles for the main path instead
     of de-duplicating the sample table a second time.
     """
-    one, zero = F.lit(1).cast("long"), F.lit(0).cast("long")
-    tagged = samples_distinct.select("sensor_id", one.alias("__s"), zero.alias("__c")).unionByName(
-        clocks_distinct.select("sensor_id", zero.alias("__s"), one.alias("__c"))
+    one, zero, none = F.lit(1).cast("long"), F.lit(0).cast("long"), F.lit(None).cast("string")
+    tagged = samples_distinct.select(
+        "sensor_id", "study_id", "respondent_id", one.alias("__s"), zero.alias("__c")
+    ).unionByName(
+        clocks_distinct.select("sensor_id", none.alias("study_id"), none.alias("respondent_id"), zero.alias("__s"),
+                               one.alias("__c"))
+    )
+    per = tagged.groupBy("sensor_id").agg(
+        F.min("study_id").alias("study_id"), F.min("respondent_id").alias("respondent_id"),
+        F.sum("__s").alias("n_rows"), F.sum("__c").alias("n_clock_rows"),
     )
-    per = tagged.groupBy("sensor_id").agg(F.sum("__s").alias("n_rows"), F.sum("__c").alias("n_clock_rows"))
     return per.filter(F.col("n_clock_rows") > 0).select(
-        "sensor_id", "n_rows", "n_clock_rows", (F.col("n_rows") != F.col("n_clock_rows")).alias("mismatch"),
+        "sensor_id", "study_id", "respondent_id", "n_rows", "n_clock_rows",
+        (F.col("n_rows") != F.col("n_clock_rows")).alias("mismatch"),
     )
 
 
-def ingest(
+def ingest_rows(
     samples: DataFrame, clock_corrections: DataFrame, broadcast_rows: int = joins.DEFAULT_BROADCAST_ROWS,
-) -> tuple[DataFrame, DataFrame]:
-    """Clean signal rows and the quarantined rest.
-
-    Returns ``(clean, quarantine)``.  ``clean`` has one row per distinct
-    ``(sensor_id, row_no)`` whose final time is a number >= 0: the companion
-    clock's time at the same ``row_no`` when the sensor has a companion of equal
-    length (a row the companion lacks has no usable time), else the sample's own.  ``source_ts_ms`` keeps the sample's own time; NaN and the
-    missing sentinel in channels become null.  ``quarantine`` holds
-    ``(sensor_id, row_no, reason, ts_ms, source_ts_ms)``: rows dropped for
-    ``nan_ts`` or ``negative_ts`` and one row per sensor rejected for
-    ``clock_length_mismatch`` (``row_no`` null).
+) -> DataFrame:
+    """Every distinct signal row with its final time and ``reason``, plus one row per rejected sensor.
+
+    One row per distinct ``(sensor_id, row_no)``: the time is the companion
+    clock's at the same ``row_no`` when the sensor has a companion of equal
+    length (a row the companion lacks has no usable time), else the sample's
+    own; ``source_ts_ms`` keeps the sample's own time; NaN and the missing
+    sentinel in channels become null.  ``reason`` is null for a clean row
+    (final time a number >= 0), else ``nan_ts`` or ``negative_ts``.  A sensor
+    with samples whose companion has another length gives no rows of its own
+    and one ``clock_length_mismatch`` row (``row_no`` null, its study and
+    respondent filled in).
+
+    Clean and quarantined rows come out of one computation, so a job can
+    store both with a single pass over the samples, and every respondent with
+    samples has at least one row.
     """
     # Rows without a key belong to no sensor.  Stating the filters here keeps every use of ``s`` and ``c`` the
     # same plan (the joins below would otherwise infer them on one path only), so each is shuffled once.
     keyed = F.col("sensor_id").isNotNull() & F.col("row_no").isNotNull()
     s = distinct_samples(samples.filter(keyed))
     c = clock_corrections.filter(keyed).repartition(*ROW_KEY).distinct()
-    status = clock_status(s, c).select("sensor_id", "mismatch")
+    status = clock_status(s, c)
+    flags = status.select("sensor_id", "mismatch")
     # One row per sensor with a companion clock.  Joining it by shuffle would move every sample by sensor, and one
     # sensor may hold a third of them, so it is broadcast once a cheap count of clocked sensors proves it small.
     n_clocked = clock_corrections.select("sensor_id").distinct().count()
     if n_clocked <= broadcast_rows:
-        status = F.broadcast(status)
-    kept = s.join(status, "sensor_id", "left").filter(
-        F.col("mismatch").isNull() | ~F.col("mismatch")
-    )
+        flags = F.broadcast(flags)
+    kept = s.join(flags, "sensor_id", "left").filter(F.col("mismatch").isNull() | ~F.col("mismatch"))
     withclock = kept.join(c.withColumnRenamed("ts_ms", "__clock_ts"), ROW_KEY, "left").select(
         "sensor_id", "row_no", "study_id", "respondent_id",
         F.when(F.col("mismatch").isNotNull(), F.col("__clock_ts")).otherwise(F.col("ts_ms")).alias("ts_ms"),
@@ -88,16 +99,29 @@ def ingest(
     )
     t = F.col("ts_ms")
     reason = F.when(t.isNull() | F.isnan(t), F.lit("nan_ts")).when(t < 0, F.lit("negative_ts"))
-    tagged = withclock.withColumn("__reason", reason)
-    clean = tagged.filter(F.col("__reason").isNull()).drop("__reason").select(*SIGNAL_COLUMNS)
-    dropped = tagged.filter(F.col("__reason").isNotNull()).select(
-        "sensor_id", "row_no", F.col("__reason").alias("reason"), "ts_ms", "source_ts_ms"
-    )
-    sensors_out = status.filter("mismatch").select(
-        "sensor_id", F.lit(None).cast("long").alias("row_no"), F.lit("clock_length_mismatch").alias("reason"),
-        F.lit(None).cast("double").alias("ts_ms"), F.lit(None).cast("double").alias("source_ts_ms"),
+    tagged = withclock.select(*SIGNAL_COLUMNS, reason.alias("reason"))
+    rejected = status.filter(F.col("mismatch") & (F.col("n_rows") > 0)).select(
+        "sensor_id", "study_id", "respondent_id", F.lit("clock_length_mismatch").alias("reason")
     )
-    return clean, dropped.unionByName(sensors_out)
+    return tagged.unionByName(rejected, allowMissingColumns=True)
+
+
+def clean_rows(rows: DataFrame) -> DataFrame:
+    """The clean signal rows of ``ingest_rows`` output (or of a table written from it)."""
+    return rows.filter(F.col("reason").isNull()).select(*SIGNAL_COLUMNS)
+
+
+def quarantined_rows(rows: DataFrame) -> DataFrame:
+    """``(sensor_id, row_no, reason, ts_ms, source_ts_ms)`` of the rows ``ingest_rows`` set aside."""
+    return rows.filter(F.col("reason").isNotNull()).select("sensor_id", "row_no", "reason", "ts_ms", "source_ts_ms")
+
+
+def ingest(
+    samples: DataFrame, clock_corrections: DataFrame, broadcast_rows: int = joins.DEFAULT_BROADCAST_ROWS,
+) -> tuple[DataFrame, DataFrame]:
+    """Clean signal rows and the quarantined rest: ``(clean, quarantine)``, both from ``ingest_rows``."""
+    rows = ingest_rows(samples, clock_corrections, broadcast_rows)
+    return clean_rows(rows), quarantined_rows(rows)
 
 
 def clean_signals(samples: DataFrame, clock_corrections: DataFrame) -> DataFrame:

@@ -23,6 +23,7 @@ from sensorlake.sources.tables import StudyTables
 
 SIGNAL_SCHEMA = "sensor_id string, row_no bigint, study_id string, respondent_id string, ts_ms double, " \
     "source_ts_ms double, " + ", ".join(f"{c} double" for c in CHANNELS) + ", arrived_at timestamp_ntz"
+SIGNAL_TABLE_SCHEMA = SIGNAL_SCHEMA + ", reason string"
 DERIVED_SCHEMA = "study_id string, respondent_id string, sensor_id string, row_no bigint, ts_ms double, " \
     "temp_f double, temp_c double, flow string"
 
@@ -49,14 +50,31 @@ def respondent_intervals(t: StudyTables, kinds: Sequence[str]) -> DataFrame:
 
 
 def signal_ingest(spark: SparkSession, base: str, out: str | None = None) -> DataFrame:
-    """Write the clean signal table (partitioned by study and respondent) and its quarantine; return the table."""
+    """Write the signal table, partitioned by study and respondent, and return its clean rows.
+
+    The table at ``<out>/table`` holds every distinct row with a ``reason``
+    column: null for clean rows, else why the row is quarantined (``nan_ts``,
+    ``negative_ts``, or one ``clock_length_mismatch`` row per rejected
+    sensor).  Clean and quarantined rows are written by one job, so the
+    samples are de-duplicated once; ``read_signal_table`` and
+    ``read_quarantine`` give the two views.
+    """
     t = StudyTables(spark, base)
     out = out or fresh_dir(spark, "signals")
-    good, quarantine = signals.ingest(t.samples, t.clock_corrections)
-    write_partitioned(good, f"{out}/clean", ["study_id", "respondent_id"], cluster_cols=["sensor_id", "row_no"],
+    rows = signals.ingest_rows(t.samples, t.clock_corrections)
+    write_partitioned(rows, f"{out}/table", ["study_id", "respondent_id"], cluster_cols=["sensor_id", "row_no"],
                       spread=["sensor_id", row_chunk()])
-    quarantine.write.mode("overwrite").parquet(f"{out}/quarantine")
-    return spark.read.schema(SIGNAL_SCHEMA).parquet(f"{out}/clean").select(*SIGNAL_COLUMNS)
+    return read_signal_table(spark, f"{out}/table")
+
+
+def read_signal_table(spark: SparkSession, path: str) -> DataFrame:
+    """The clean rows of a signal table written by ``signal_ingest`` or the ingest stream."""
+    return signals.clean_rows(spark.read.schema(SIGNAL_TABLE_SCHEMA).parquet(path))
+
+
+def read_quarantine(spark: SparkSession, path: str) -> DataFrame:
+    """The quarantined rows of a signal table written by ``signal_ingest`` or the ingest stream."""
+    return signals.quarantined_rows(spark.read.schema(SIGNAL_TABLE_SCHEMA).parquet(path))
 
 
 def signal_project(spark: SparkSession, base: str,

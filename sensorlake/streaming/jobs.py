@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
 from sensorlake.operators import intervals, signals
-from sensorlake.schemas import SIGNAL_COLUMNS, TABLES
+from sensorlake.schemas import TABLES
 from sensorlake.sinks.tables import row_chunk
 from sensorlake.streaming.incremental import landed_schema, run_incremental
 
@@ -16,17 +16,18 @@ def signal_ingest_stream(
 ) -> StreamingQuery:
     """Clean signal rows from Parquet sample files arriving in ``source_dir``.
 
-    Output ``<root>/table`` is partitioned by study and respondent and, once
-    every file is consumed, equals the batch ``signal_ingest`` result.
-    Quarantined rows of touched respondents go to ``<root>/quarantine``.
+    Output ``<root>/table`` has the layout of the batch ``signal_ingest``
+    table (partitioned by study and respondent, quarantined rows marked by
+    ``reason``) and, once every file is consumed, holds the same rows.  Every
+    touched respondent has at least one row, clean or quarantined, so its
+    partition is always rewritten and never keeps rows from an earlier batch.
     """
     src = (
         spark.readStream.schema(TABLES["samples"]).option("maxFilesPerTrigger", files_per_batch).parquet(source_dir)
     )
 
     def recompute(landed: DataFrame) -> DataFrame:
-        good, _ = signals.ingest(landed, clock_corrections)
-        return good.select(*SIGNAL_COLUMNS)
+        return signals.ingest_rows(landed, clock_corrections)
 
     return run_incremental(
         src, f"{root}/landing", f"{root}/table", f"{root}/checkpoint", ["study_id", "respondent_id"],

@@ -226,10 +226,16 @@ def test_signal_stream_equals_batch_ingest_across_restarts(spark, scratch):
     for _ in range(2):
         q = signal_ingest_stream(spark, f"{src}/*/*", t.clock_corrections, f"{scratch}/out")
         q.awaitTermination()
-    schema = ", ".join(f"{f.name} {f.dataType.simpleString()}" for f in TABLES["samples"].fields)
-    got = spark.read.schema(schema + ", source_ts_ms double").parquet(f"{scratch}/out/table").select(*SIGNAL_COLUMNS)
-    want = signals.clean_signals(t.samples, t.clock_corrections)
+    got = signal_jobs.read_signal_table(spark, f"{scratch}/out/table")
+    want, want_quarantine = signals.ingest(t.samples, t.clock_corrections)
     assert sorted(got.collect(), key=_row_key) == sorted(want.collect(), key=_row_key)
+    got_quarantine = signal_jobs.read_quarantine(spark, f"{scratch}/out/table")
+
+    def nan_named(rows):
+        return sorted((tuple("NaN" if isinstance(v, float) and math.isnan(v) else v for v in r) for r in rows),
+                      key=_row_key)
+
+    assert nan_named(got_quarantine.collect()) == nan_named(want_quarantine.collect())
 
 
 def test_marker_stream_equals_batch_intervals(spark, scratch):
