@@ -282,3 +282,24 @@ def test_shuffle_partitions_follow_the_input_size():
     assert shuffle_partitions_for(0) == MIN_SHUFFLE_PARTITIONS
     assert shuffle_partitions_for(1000 * PARTITION_BYTES + 1) == 1001
     assert shuffle_partitions_for(100 * 10**12) == MAX_SHUFFLE_PARTITIONS
+
+
+def test_rejected_sensor_rows_carry_their_respondent(spark):
+    samples = spark.createDataFrame(
+        [Row(sensor_id=s, row_no=i, study_id="st", respondent_id=r, ts_ms=float(t), temp_raw=None,
+             temp_filtered=None, pupil_left=None, pupil_right=None, gaze_x=None, gaze_y=None, gsr_raw=None,
+             heart_rate=None, arrived_at=None)
+         for s, r, i, t in [("a", "r1", 0, 1), ("a", "r1", 1, 2), ("b", "r2", 0, 5), ("b", "r2", 1, 6),
+                            ("b", "r2", 1, 6)]],
+        TABLES["samples"],
+    )
+    # "b" has a companion one row short; "d" has a companion but no samples at all.
+    clocks = spark.createDataFrame([("a", 0, 10.0), ("a", 1, 11.0), ("b", 0, 50.0), ("d", 0, 1.0)],
+                                   TABLES["clock_corrections"])
+    rows = signals.ingest_rows(samples, clocks, broadcast_rows=0)
+    flagged = sorted((r.sensor_id, r.study_id, r.respondent_id, r.row_no, r.reason)
+                     for r in rows.filter("reason IS NOT NULL").collect())
+    assert flagged == [("b", "st", "r2", None, "clock_length_mismatch")]
+    assert sorted((r.sensor_id, r.row_no, r.ts_ms) for r in signals.clean_rows(rows).collect()) == [
+        ("a", 0, 10.0), ("a", 1, 11.0)
+    ]
