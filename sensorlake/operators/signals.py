@@ -174,30 +174,46 @@ def with_gaps(signal: DataFrame, bucket_rows: int = ordered.DEFAULT_BUCKET_ROWS)
     return prev.withColumn("gap_ms", F.col("ts_ms") - F.col("__prev_ts")).drop("__prev_ts")
 
 
-def sample_rate(signal: DataFrame, approx: bool = False, bucket_rows: int = ordered.DEFAULT_BUCKET_ROWS) -> DataFrame:
+def gap_rows(signal: DataFrame, bucket_rows: int = ordered.DEFAULT_BUCKET_ROWS) -> DataFrame:
+    """``(sensor_id, study_id, respondent_id, ts_ms, gap_ms)`` per signal row, written once to the shared folder.
+
+    Jobs that read the gaps more than once (the exact median, coverage) share
+    this table instead of repeating the cleaning and the bucketed lag.
+    """
+    g = with_gaps(signal.select("sensor_id", "study_id", "respondent_id", "row_no", "ts_ms"), bucket_rows)
+    return materialize(g.select("sensor_id", "study_id", "respondent_id", "ts_ms", "gap_ms"))
+
+
+def sample_rate(
+    signal: DataFrame, approx: bool = False, bucket_rows: int = ordered.DEFAULT_BUCKET_ROWS,
+    gaps: DataFrame | None = None,
+) -> DataFrame:
     """Per sensor: ``n_rows``, the median gap between successive rows and ``rate_hz = 1000 / median``.
 
     The exact median averages the two middle gaps of an even count and is
     found by ``quantiles.exact_median``, which never holds a whole sensor in
     one task; ``approx=True`` uses only the mergeable quantile sketch (rank
-    error at most 1/10000 of the gap count).
+    error at most 1/10000 of the gap count).  ``gaps`` is the ``gap_rows``
+    table of ``signal`` when the caller already has it.
     """
-    g = with_gaps(signal.select("sensor_id", "study_id", "respondent_id", "row_no", "ts_ms"), bucket_rows)
-    g = g.select("sensor_id", "study_id", "respondent_id", "gap_ms")
     per_sensor = [
         F.min("study_id").alias("study_id"),
         F.min("respondent_id").alias("respondent_id"),
         F.count(F.lit(1)).alias("n_rows"),
     ]
     if approx:
+        g = gaps if gaps is not None else with_gaps(
+            signal.select("sensor_id", "study_id", "respondent_id", "row_no", "ts_ms"), bucket_rows
+        )
         per = g.groupBy("sensor_id").agg(
             *per_sensor, F.percentile_approx("gap_ms", 0.5, 10000).cast("double").alias("median_gap_ms")
         )
     else:
-        # The exact median reads the gaps twice (sketch, then band); the thin gap table is written once so the
-        # second read does not repeat the de-duplication and the bucketed lag.
+        # The exact median reads the gaps twice (sketch, then band), so it reads the written gap table.
+        g = gaps if gaps is not None else gap_rows(signal, bucket_rows)
         per = quantiles.exact_median(
-            materialize(g), "sensor_id", "gap_ms", "median_gap_ms", extra=per_sensor
+            g.select("sensor_id", "study_id", "respondent_id", "gap_ms"), "sensor_id", "gap_ms", "median_gap_ms",
+            extra=per_sensor,
         ).drop("n")
     m = F.col("median_gap_ms")
     return per.withColumn("rate_hz", F.when(m != 0, F.lit(1000.0) / m))

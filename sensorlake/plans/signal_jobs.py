@@ -553,15 +553,16 @@ def respondent_stimulus_coverage(spark: SparkSession, base: str, max_gap_factor:
     where it recorded nothing.  Intervals whose bounds are not numbers in
     order are left out.
 
-    The previous row comes from the bucketed lag (no per-sensor window), rows
-    meet intervals through the range join, and the per-sensor medians are a
-    table of one row per sensor, broadcast after a count.
+    The previous row comes from the bucketed lag (no per-sensor window),
+    computed once and shared by the medians and the coverage; rows meet
+    intervals through the range join, and the per-sensor medians are a table
+    of one row per sensor, broadcast after a count.
     """
     t = StudyTables(spark, base)
     rows = clean(t)
-    rates = signals.sample_rate(rows)
+    gaps = signals.gap_rows(rows)
+    rates = signals.sample_rate(rows, gaps=gaps)
     medians = joins.small_side(rates.select("sensor_id", "study_id", "respondent_id", "median_gap_ms"))
-    gaps = signals.with_gaps(rows.select("sensor_id", "study_id", "respondent_id", "row_no", "ts_ms"))
     iv = closed_stimulus_intervals(t).filter(is_number("start_ms") & is_number("end_ms") & (F.col("start_ms") <= F.col("end_ms")))
     iv = joins.materialize(iv.select(
         "study_id", "respondent_id", F.col("interval_id").alias("stimulus_id"), "marker_row_no", "start_ms", "end_ms",
