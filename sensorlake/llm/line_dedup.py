@@ -65,11 +65,11 @@ def within_edits(pairs: DataFrame, a: str, b: str, edits: int = MAX_EDITS) -> Da
     the texts so far are that close; every character updates all diagonals at once.
     """
     band = range(2 * edits + 1)
-    chars = pairs.withColumns({"a_chars": F.split(a, ""), "b_chars": F.split(b, "")})
 
-    def step(state: Column, j: Column) -> Column:
+    def step(texts: Column, state: Column, j: Column) -> Column:
         equal = reduce(Column.__add__, [
-            F.when(F.get("a_chars", j + (t - edits)) == F.get("b_chars", j), F.lit(1 << t)).otherwise(F.lit(0)) for t in band])
+            F.when(F.get(texts["a"], j + (t - edits)) == F.get(texts["b"], j), F.lit(1 << t)).otherwise(F.lit(0))
+            for t in band])
         after: list[Column] = []
         for d in range(edits + 1):
             now = F.get(state, F.lit(d)).bitwiseAND(equal)
@@ -81,11 +81,13 @@ def within_edits(pairs: DataFrame, a: str, b: str, edits: int = MAX_EDITS) -> Da
         return F.array(*after)
 
     start = F.array(*[F.lit(sum(1 << t for t in band if 0 <= t - edits <= d)) for d in range(edits + 1)])
-    last = F.length(a) - F.length(b) + edits
     steps = F.when(F.length(b) > 0, F.sequence(F.lit(0), F.length(b) - 1)).otherwise(F.array().cast("array<int>"))
-    closeness = chars.filter(last.between(0, 2 * edits)).withColumn("close", F.get(F.aggregate(steps, start, step), F.lit(edits)))
-    return closeness.filter(F.expr("close") .bitwiseAND(F.expr(f"shiftleft(1, length({a}) - length({b}) + {edits})")) != 0).drop(
-        "a_chars", "b_chars", "close")
+    # The transform over one element names the split texts, so they are split once a pair and not once a character.
+    texts = F.array(F.struct(F.split(a, "").alias("a"), F.split(b, "").alias("b")))
+    closest = F.get(F.transform(texts, lambda t: F.get(F.aggregate(steps, start, lambda s, j: step(t, s, j)), F.lit(edits))), F.lit(0))
+    last = F.length(a) - F.length(b) + edits
+    diagonal = F.call_function("shiftleft", F.lit(1), last)
+    return pairs.filter(F.when(last.between(0, 2 * edits), closest.bitwiseAND(diagonal) != 0).otherwise(F.lit(False)))
 
 
 def near_lines(found: DataFrame, edits: int = MAX_EDITS) -> DataFrame:
