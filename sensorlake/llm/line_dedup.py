@@ -147,6 +147,8 @@ def document_lines(spark: SparkSession, tables: str) -> DataFrame:
 
 def drop_repeated_lines(spark: SparkSession, docs: DataFrame, tables: str) -> DataFrame:
     """The documents with repeated lines removed and their length brought up to date."""
-    result = without_repeats(docs)
-    length = F.when(F.col("n_dropped") > 0, F.length("text")).otherwise(F.col("n_chars"))
-    return result.withColumn("n_chars", length.cast("long")).select(*docs.columns)
+    # Whole rows travel as one column, so their own columns may have any names.
+    result = without_repeats(docs.select("doc_id", "text", F.struct("*").alias("row")))
+    length = F.when(F.col("n_dropped") > 0, F.length("text")).otherwise(F.col("row.n_chars")).cast("long")
+    now = {"text": F.col("text"), "n_chars": length}
+    return result.select(*[now.get(c, F.col("row")[c]).alias(c) for c in docs.columns])

@@ -155,4 +155,6 @@ def document_quality(spark: SparkSession, tables: str) -> DataFrame:
 
 def keep_good(spark: SparkSession, docs: DataFrame, tables: str) -> DataFrame:
     """The documents that pass the quality rules, unchanged."""
-    return judge(measure(docs)).filter("kept").select(*docs.columns)
+    # Whole rows travel as one column, so their own columns may have any names.
+    rows = docs.select("lang", "source", "text", F.struct("*").alias("row"))
+    return judge(measure(rows)).filter("kept").select("row.*")

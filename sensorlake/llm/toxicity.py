@@ -31,8 +31,8 @@ STEMS = range(4, 9)
 # Both dictionaries end in this text and every window is followed by it: it always compresses to the same few bytes,
 # so a window's own cost shows even where zstandard would store so short an input raw.
 ANCHOR = bytes(range(1, 25))
-# No entry of this many words stays in the cache of compressed windows, which bounds a Python worker's memory.
-CACHE_WORDS = 400_000
+# The cache of compressed windows starts anew beyond this many, which bounds a Python worker's memory.
+CACHE_WORDS = 200_000
 
 
 def compressor(dictionary: bytes) -> zstandard.ZstdCompressor:
@@ -135,7 +135,9 @@ def calibrate(points: np.ndarray, toxic: np.ndarray, weights: np.ndarray) -> tup
 
 
 def fit(docs: DataFrame, labels: DataFrame, sample_docs: int = SAMPLE_DOCS) -> ToxicityModel | None:
-    """A model from labelled documents, or None when either class has no labelled document with text.
+    """A model from labelled documents, or None when there is nothing to learn.
+
+    That is so when a class has no labelled text or no word marks the toxic one.
 
     ``labels`` has ``doc_id`` and ``toxic`` (0 or 1; null labels are ignored).
     The model is fitted on at most ``sample_docs`` documents of each class, the
@@ -158,6 +160,8 @@ def fit(docs: DataFrame, labels: DataFrame, sample_docs: int = SAMPLE_DOCS) -> T
     # With few documents, every one serves for both.
     few = min(map(len, texts.values())) < 8
     toxic, ordinary = telling_words(*([t for i, t in enumerate(texts[c]) if few or i % 4] for c in (1, 0)))
+    if not toxic:
+        return None
     pair = dictionary(toxic), dictionary(ordinary)
     near = Distances(*pair)
     held = [(c, t) for c in (0, 1) for i, t in enumerate(texts[c]) if few or i % 4 == 0]

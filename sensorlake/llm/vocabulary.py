@@ -18,7 +18,7 @@ UNIT = re.compile(r"[ \n\t\r]*[^ \n\t\r]+|[ \n\t\r]+$")
 # White space other than the four characters above: what counts as white space differs between libraries, so such texts,
 # and texts that may hold special tokens, are encoded whole.
 ODD_SPACE = re.compile(r"[^\S \n\t\r]|[\x1c-\x1f\x85᠎​﻿]")
-CACHE_UNITS = 400_000
+CACHE_UNITS = 200_000
 # Longer units are unlikely to recur and are not kept.
 CACHE_CHARS = 64
 
