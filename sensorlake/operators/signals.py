@@ -26,11 +26,13 @@ ROW_KEY = ["sensor_id", "row_no"]
 def distinct_samples(samples: DataFrame) -> DataFrame:
     """Samples with verbatim repeats removed (rows equal in ``sensor_id, row_no`` are copies).
 
-    Hash-partitioned on ``(sensor_id, row_no)`` and then made distinct: a hash
-    aggregate with no sort, spread evenly however large one sensor is, and its
-    partitioning already suits the clock join on the same key.
+    Hash-partitioned on ``(sensor_id, row_no)``: spread evenly however large one
+    sensor is, and already as the clock join on the same key needs it.  Only the
+    key and the text columns are compared, so a job reads and shuffles no
+    channel that it doesn't use, and the rest fits a hash aggregate with no sort.
     """
-    return samples.repartition(*ROW_KEY).distinct()
+    texts = [c for c, kind in samples.dtypes if kind == "string" and c not in ROW_KEY]
+    return samples.repartition(*ROW_KEY).dropDuplicates([*ROW_KEY, *texts])
 
 
 def clock_status(samples_distinct: DataFrame, clocks_distinct: DataFrame) -> DataFrame:

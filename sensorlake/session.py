@@ -23,10 +23,9 @@ RECOMMENDED_CONF = {
     "spark.sql.session.timeZone": "UTC",
 }
 
-# Bytes of input per shuffle partition before adaptive coalescing, and the bounds on the partition count.
+# Bytes of input per shuffle partition before adaptive coalescing, and the fewest partitions.
 PARTITION_BYTES = 256 << 20
 MIN_SHUFFLE_PARTITIONS = 200
-MAX_SHUFFLE_PARTITIONS = 100_000
 
 
 def shared_dir(spark: SparkSession) -> str:
@@ -53,7 +52,7 @@ def shuffle_partitions_for(input_bytes: int, partition_bytes: int = PARTITION_BY
     that came out small.
     """
     wanted = -(-int(input_bytes) // int(partition_bytes))
-    return max(MIN_SHUFFLE_PARTITIONS, min(MAX_SHUFFLE_PARTITIONS, wanted))
+    return max(MIN_SHUFFLE_PARTITIONS, wanted)
 
 
 def apply_recommended(spark: SparkSession, input_bytes: int | None = None) -> None:
