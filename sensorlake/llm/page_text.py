@@ -138,8 +138,11 @@ def main_text(page: str | None, costs: Mapping[str, float]) -> str:
 def learn_costs(pages: DataFrame, sample_pages: int = SAMPLE_PAGES) -> dict[str, float]:
     """Tag costs from at most ``sample_pages`` pages that mark an article, the first by a hash of their address."""
     marked = pages.filter(F.col("html").rlike("(?i)<article[\\s>]") & (F.length("html") <= SAMPLE_CHARS))
-    sample = marked.select("html", F.xxhash64("url", "html").alias("h")).orderBy("h").limit(sample_pages).collect()
-    return tag_costs([r["html"] for r in sample])
+    hashed = marked.select("html", F.xxhash64("url", "html").alias("h"))
+    # Only hashes are ranked; then the chosen pages alone reach the driver, copies once.
+    first = [r["h"] for r in hashed.select("h").distinct().orderBy("h").limit(sample_pages).collect()]
+    chosen = hashed.filter(F.col("h") <= max(first)) if first else hashed.limit(0)
+    return tag_costs([r["html"] for r in chosen.groupBy("h").agg(F.first("html").alias("html")).collect()])
 
 
 def extract(html: Column | str, costs: Mapping[str, float]) -> Column:
