@@ -277,11 +277,11 @@ def test_exact_median_slices_match_a_sort(spark, sub_buckets):
 
 
 def test_shuffle_partitions_follow_the_input_size():
-    from sensorlake.session import MAX_SHUFFLE_PARTITIONS, MIN_SHUFFLE_PARTITIONS, PARTITION_BYTES, shuffle_partitions_for
+    from sensorlake.session import MIN_SHUFFLE_PARTITIONS, PARTITION_BYTES, shuffle_partitions_for
 
     assert shuffle_partitions_for(0) == MIN_SHUFFLE_PARTITIONS
     assert shuffle_partitions_for(1000 * PARTITION_BYTES + 1) == 1001
-    assert shuffle_partitions_for(100 * 10**12) == MAX_SHUFFLE_PARTITIONS
+    assert shuffle_partitions_for(100 * 10**12) == -(-100 * 10**12 // PARTITION_BYTES)
 
 
 def test_rejected_sensor_rows_carry_their_respondent(spark):
