@@ -17,11 +17,11 @@ from collections.abc import Iterator
 
 import numpy as np
 import pandas as pd
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer, models
 
-from sensorlake.llm.vocabulary import unit_encoder
+from sensorlake.llm.vocabulary import UnitEncoder, unit_encoder
 
 LEAF_CHARS = 1 << 14
 
@@ -79,23 +79,29 @@ def joined_tree(model: PieceModel, leaves: list[tuple[str, list[int]]], ends: bo
     return leaves[0][1]
 
 
-def encode(docs: DataFrame, tokenizer: str, leaf_chars: int = LEAF_CHARS) -> DataFrame:
+def encode(docs: DataFrame, tokenizer: str, leaf_chars: int = LEAF_CHARS, round_trip: bool = False) -> DataFrame:
     """Replace ``text`` with ``ids``: what the tokenizer file gives for each whole text, without added special tokens.
 
     Null text counts as empty.  Documents with a run of more than
     ``leaf_chars`` characters without white space go through parallel leaves;
-    the others are encoded where they are read.
+    the others are encoded where they are read.  With ``round_trip``, ``text``
+    is what the ids decode to, made in the same pass so that a task holds one
+    tokenizer and one batch of texts at a time.
     """
     long_run = F.coalesce(F.col("text").rlike(f"[^ \\n\\t\\r]{{{leaf_chars + 1}}}"), F.lit(False))
     others = [c for c in docs.columns if c != "text"]
 
-    def each(batches: Iterator[pd.Series]) -> Iterator[pd.Series]:
+    def each(batches: Iterator[pd.Series]) -> Iterator[pd.DataFrame]:
         encoder = unit_encoder(tokenizer)
         for batch in batches:
-            yield pd.Series([encoder.encode(t).astype(np.int32) for t in batch])
+            ids = [encoder.encode(t).astype(np.int32) for t in batch]
+            texts = {"text": [decoded(encoder, i) for i in ids]} if round_trip else {}
+            yield pd.DataFrame({"ids": ids} | texts)
 
-    plain = docs.filter(~long_run).select(*others, F.pandas_udf(each, "array<int>")("text").alias("ids"))
-    return plain.unionByName(encode_long(docs.filter(long_run), tokenizer, leaf_chars).select(*others, "ids"))
+    made = F.pandas_udf(each, "ids array<int>, text string" if round_trip else "ids array<int>")("text").alias("made")
+    plain = docs.filter(~long_run).select(*others, made).select(*others, "made.*")
+    long = encode_long(docs.filter(long_run), tokenizer, leaf_chars).select(*others, "ids")
+    return plain.unionByName(long.withColumn("text", decoded_text(tokenizer)) if round_trip else long)
 
 
 def encode_long(docs: DataFrame, tokenizer: str, leaf_chars: int = LEAF_CHARS) -> DataFrame:
@@ -167,22 +173,30 @@ def split_specials(model: PieceModel, text: str) -> Iterator[str]:
     yield from pieces(model, text)
 
 
-def decode(encoded: DataFrame, tokenizer: str) -> DataFrame:
-    """Replace ``ids`` with the ``text`` that the tokenizer file decodes them to, special tokens included."""
+def decoded(encoder: UnitEncoder, ids: np.ndarray) -> str:
+    return encoder.tokenizer.decode(ids.tolist(), skip_special_tokens=False)
 
+
+def decoded_text(tokenizer: str) -> Column:
+    """The text that the column ``ids`` decodes to; null for null."""
     def each(batches: Iterator[pd.Series]) -> Iterator[pd.Series]:
-        back = unit_encoder(tokenizer).tokenizer.decode
+        encoder = unit_encoder(tokenizer)
         for batch in batches:
-            yield pd.Series([None if ids is None else back(list(ids), skip_special_tokens=False) for ids in batch],
-                            dtype=object)
+            yield pd.Series([None if ids is None else decoded(encoder, ids) for ids in batch], dtype=object)
 
-    return encoded.withColumn("text", F.pandas_udf(each, "string")("ids")).drop("ids")
+    return F.pandas_udf(each, "string")("ids")
+
+
+def decode(encoded: DataFrame, tokenizer: str) -> DataFrame:
+    """Replace ``ids`` with the ``text`` that the tokenizer file decodes them to, special tokens included."""
+    return encoded.withColumn("text", decoded_text(tokenizer)).drop("ids")
 
 
 def document_tokens(spark: SparkSession, tables: str) -> DataFrame:
     """Digests of every document's ids and of the text they decode to."""
     tokenizer = os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json")
     docs = spark.read.parquet(f"{tables}/documents.parquet").select("doc_id", "text")
-    ids = encode(docs, tokenizer).withColumn("n_tokens", F.size("ids").cast("long")).withColumn(
-        "ids_sha256", F.sha2(F.concat_ws(" ", F.col("ids").cast("array<string>")), 256))
-    return decode(ids, tokenizer).select("doc_id", "n_tokens", "ids_sha256", F.sha2("text", 256).alias("decoded_sha256"))
+    digest = F.sha2(F.concat_ws(" ", F.col("ids").cast("array<string>")), 256)
+    return encode(docs, tokenizer, round_trip=True).select(
+        "doc_id", F.size("ids").cast("long").alias("n_tokens"), digest.alias("ids_sha256"),
+        F.sha2("text", 256).alias("decoded_sha256"))

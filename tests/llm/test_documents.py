@@ -175,3 +175,5 @@ def test_long_runs_are_joined_exactly(spark):
     for r in encoded.collect():
         want = word.encode(texts[r.doc_id] or "", add_special_tokens=False).ids
         assert r.ids == want and decoded[r.doc_id] == word.decode(want, skip_special_tokens=False)
+    both = {r.doc_id: (r.ids, r.text) for r in bpe.encode(documents(spark, texts), path, 64, round_trip=True).collect()}
+    assert both == {r.doc_id: (r.ids, decoded[r.doc_id]) for r in encoded.collect()}
