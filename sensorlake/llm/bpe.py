@@ -24,6 +24,8 @@ from tokenizers import Tokenizer, models
 from sensorlake.llm.vocabulary import UnitEncoder, unit_encoder
 
 LEAF_CHARS = 1 << 14
+# Texts whose ids a task holds as Python objects before it hands them back.
+CHUNK = 256
 
 
 class PieceModel:
@@ -93,8 +95,8 @@ def encode(docs: DataFrame, tokenizer: str, leaf_chars: int = LEAF_CHARS, round_
 
     def each(batches: Iterator[pd.Series]) -> Iterator[pd.DataFrame]:
         encoder = unit_encoder(tokenizer)
-        for batch in batches:
-            ids = [encoder.encode(t).astype(np.int32) for t in batch]
+        for chunk in (batch[at:at + CHUNK] for batch in batches for at in range(0, len(batch), CHUNK)):
+            ids = [encoder.encode(t).astype(np.int32) for t in chunk]
             texts = {"text": [decoded(encoder, i) for i in ids]} if round_trip else {}
             yield pd.DataFrame({"ids": ids} | texts)
 
@@ -111,8 +113,8 @@ def encode_long(docs: DataFrame, tokenizer: str, leaf_chars: int = LEAF_CHARS) -
     keyed = docs.withColumn("row_key", F.sha2(F.to_json(F.struct(*docs.columns)), 256))
 
     def leaves(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        model = piece_model(tokenizer)
         for batch in batches:
+            model = piece_model(tokenizer)
             for key, text in zip(batch["row_key"], batch["text"]):
                 # Special tokens in the text are split off before anything else.
                 rows, group, size = [], [], 0
@@ -133,9 +135,9 @@ def encode_long(docs: DataFrame, tokenizer: str, leaf_chars: int = LEAF_CHARS) -
                                     "goes_on": [r[1] for r in rows]})
 
     def leaf_ids(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        model = piece_model(tokenizer)
-        specials = {t.content: i for i, t in model.tokenizer.get_added_tokens_decoder().items()}
         for batch in batches:
+            model = piece_model(tokenizer)
+            specials = {t.content: i for i, t in model.tokenizer.get_added_tokens_decoder().items()}
             batch["ids"] = [[i for p in parts for i in ([specials[p]] if p in specials else model.encode(p, not on))]
                             for parts, on in zip(batch["parts"], batch["goes_on"])]
             yield batch
