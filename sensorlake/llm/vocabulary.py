@@ -31,6 +31,7 @@ class UnitEncoder:
         self.specials = [t.content for t in tokenizer.get_added_tokens_decoder().values()]
         self.encode_unit = encode_unit or self.encode_whole
         self.cache: dict[str, bytes] = {}
+        self.cache_units = CACHE_UNITS
 
     def encode_whole(self, text: str) -> np.ndarray:
         return np.array(self.tokenizer.encode(text, add_special_tokens=False).ids, np.uint32)
@@ -39,7 +40,7 @@ class UnitEncoder:
         text = text or ""
         if ODD_SPACE.search(text) or any(s in text for s in self.specials):
             return self.encode_whole(text)
-        if len(self.cache) > CACHE_UNITS:
+        if len(self.cache) > self.cache_units:
             self.cache.clear()
         units, known = UNIT.findall(text), self.cache
         parts = list(map(known.get, units))
@@ -53,7 +54,38 @@ class UnitEncoder:
         return np.frombuffer(b"".join(parts), np.uint32)
 
 
+class WordEncoder(UnitEncoder):
+    """A ``UnitEncoder`` that merges plain words itself if the tokenizer splits them from white space and marks.
+
+    Splitting one short unit costs the tokenizer far more time than merging it.
+    """
+
+    LETTERS = [chr(c) for c in range(0x100) if chr(c).isalpha() and chr(c) not in "ªµº"]
+    PLAIN = re.compile(rf"[ \n\t\r]*([{''.join(LETTERS)}]+)([.,;:!?#$%&*]*)")
+
+    def __init__(self, tokenizer: Tokenizer) -> None:
+        super().__init__(tokenizer, self.encode_word)
+        self.cache_units = 3 * CACHE_UNITS
+        self.merge = tokenizer.model.tokenize
+        # How the tokenizer writes each letter before it merges.
+        self.written = {ord(c): "".join(self.split(c)) for c in self.LETTERS}
+        self.splits_words = self.split(" ÀbÉ.,$") == ["ÀbÉ".translate(self.written), ".,$"]
+
+    def split(self, text: str) -> list[str]:
+        normalizer, splitter = self.tokenizer.normalizer, self.tokenizer.pre_tokenizer
+        text = normalizer.normalize_str(text) if normalizer else text
+        return [p for p, _ in splitter.pre_tokenize_str(text)] if splitter else [text]
+
+    def encode_word(self, unit: str) -> np.ndarray:
+        plain = self.splits_words and self.PLAIN.fullmatch(unit)
+        if not plain:
+            return self.encode_whole(unit)
+        word, marks = plain.groups()
+        merged = self.merge(word.translate(self.written))
+        return np.array([t.id for t in (merged + self.merge(marks) if marks else merged)], np.uint32)
+
+
 @functools.lru_cache(maxsize=2)
 def unit_encoder(path: str) -> UnitEncoder:
     """One encoder per tokenizer file and Python worker."""
-    return UnitEncoder(Tokenizer.from_file(path))
+    return WordEncoder(Tokenizer.from_file(path))

@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
 from sensorlake.llm import bpe, line_dedup, packing, quality, simhash, sketches, toxicity
-from sensorlake.llm.vocabulary import UnitEncoder
+from sensorlake.llm.vocabulary import unit_encoder
 
 SCHEMA = "doc_id long, text string, lang string, source string, n_chars long, kept string, dropped long, bucket string"
 
@@ -155,13 +155,15 @@ def test_packing_is_gapless_and_tight(spark, odd_texts):
 
 def test_encoders_equal_the_tokenizer(spark, odd_texts):
     rng, folder = random.Random(7), os.environ["TOKENIZER_DIR"]
-    parts = ["a", "B", "'s", " ", "  ", "\n", "12", "?!", " ", "<|endoftext|>", "日本", "é", "Σ", "\r\n", "\x1c", "😀", "ing"]
+    parts = ["a", "B", "'s", " ", "  ", "\n", "12", "?!", " ", "<|endoftext|>", "日本", "é", "Σ", "\r\n", "\x1c", "😀", "ing", ".", ",;", "The", "K", "É", "ß", "$", "\u0301"]
     texts = [t for t in odd_texts if t] + ["".join(rng.choices(parts, k=20)) for _ in range(2000)]
     fast, byte = packing.ByteEncoder(f"{folder}/byte_bpe_50k.json"), Tokenizer.from_file(f"{folder}/byte_bpe_50k.json")
     word = Tokenizer.from_file(f"{folder}/word_bpe_49k.json")
-    units = UnitEncoder(word)
+    units, byte_units = (unit_encoder(f"{folder}/{name}.json") for name in ("word_bpe_49k", "byte_bpe_50k"))
+    assert units.splits_words and not byte_units.splits_words
     for t in texts:
         assert fast.encode(t).tolist() == byte.encode(t, add_special_tokens=False).ids
+        assert byte_units.encode(t).tolist() == byte.encode(t, add_special_tokens=False).ids
         assert units.encode(t).tolist() == word.encode(t, add_special_tokens=False).ids
 
 
