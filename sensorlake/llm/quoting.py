@@ -59,18 +59,18 @@ def threads(parents: DataFrame) -> DataFrame:
     """``(conversation, message, thread, depth)`` for every message with a parent: the first message of its thread.
 
     Each round doubles how far up every message sees, so their number grows with
-    the logarithm of the longest chain of replies.
+    the logarithm of the longest chain of replies.  Only messages that do not
+    see the first one of their thread yet take part in the next round.
     """
-    up = parents.select(*KEY, F.col("parent").alias("thread"), F.lit(1).alias("depth")).checkpoint()
-    while True:
+    up = parents.select(*KEY, F.col("parent").alias("thread"), F.lit(1).alias("depth"), F.lit(False).alias("done")).checkpoint()
+    while not up.filter("not done").isEmpty():
         above = up.select("conversation", F.col("message").alias("thread"), F.col("thread").alias("higher"),
-                          F.col("depth").alias("more"))
-        seen = up.join(above, ["conversation", "thread"], "left").select(
+                          F.col("depth").alias("more"), F.col("done").alias("above_done"))
+        seen = up.filter("not done").join(above, ["conversation", "thread"], "left").select(
             *KEY, F.coalesce("higher", "thread").alias("thread"), (F.col("depth") + F.coalesce("more", F.lit(0))).alias("depth"),
-            F.col("higher").isNotNull().alias("moved")).checkpoint()
-        up = seen.drop("moved")
-        if seen.filter("moved").isEmpty():
-            return up
+            F.coalesce("above_done", F.lit(True)).alias("done"))
+        up = up.filter("done").unionByName(seen).checkpoint()
+    return up.drop("done")
 
 
 def link(messages: DataFrame) -> DataFrame:

@@ -36,3 +36,15 @@ def test_messages_link_to_what_they_quote(spark):
         spark.createDataFrame(rows, "conversation long, message long, text string")).collect()}
     assert got == {(1, 0): (None, 0, 0, "Shall we meet?\nAt noon?"), (1, 1): (0, 0, 1, "Yes."), (1, 2): (1, 0, 2, "Good."),
                    (1, 3): (None, 3, 0, "What?"), (2, 0): (None, 0, 0, ""), (1, 4): (0, 0, 1, "Late."), (1, 5): (2, 0, 3, "")}
+
+
+def test_threads_of_any_length(spark):
+    parent = {(c, m): m - 1 - (m % 3 == 0 and m > 3) for c, n in ((1, 45), (2, 3)) for m in range(1, n) if m != 20}
+    rows = [(*key, p) for key, p in parent.items()]
+
+    def top(c, m):
+        return (m, 0) if (c, m) not in parent else (lambda t, d: (t, d + 1))(*top(c, parent[c, m]))
+
+    found = quoting.threads(spark.createDataFrame(rows, "conversation long, message long, parent long")).collect()
+    assert {(r.conversation, r.message): (r.thread, r.depth) for r in found} == {key: top(*key) for key in parent}
+    assert len(found) == len(parent)
