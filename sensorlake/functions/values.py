@@ -11,6 +11,9 @@ MISSING_SENTINEL = -123456.0
 # Gender codes of the study manifests and their decoded words.
 GENDER_CODES = {"0": "MALE", "1": "FEMALE", "4": "OTHER"}
 
+# Number pattern with room for every digit of the smallest double.
+POSITIONAL = "0." + "#" * 340
+
 
 def col_of(c: str | Column) -> Column:
     return F.col(c) if isinstance(c, str) else c
@@ -48,24 +51,14 @@ def decode_gender(c: str | Column) -> Column:
 
 
 def plain_number_string(c: str | Column) -> Column:
-    """Format a double as text without scientific notation, keeping every digit.
-
-    Java's shortest form (``cast(x as string)``) is already positional in
-    [1e-3, 1e7).  Outside it, the shortest form is re-read as a decimal with
-    enough scale for 17 significant digits (``decimal(38, 10)`` above,
-    ``decimal(38, 37)`` below) and trailing zeros are dropped.  The decimal
-    text is used only when it parses back to the same double; otherwise (far
-    outside any sensor's range) the shortest form stays.  NaN and infinities
-    keep their names; null stays null.  A handful of casts per cell keeps wide
-    rows inside whole-stage code generation.
+    """Format any double as text without scientific notation that reads back as the same double.
+
+    The shortest form (``cast(x as string)``) is already positional in
+    [1e-3, 1e7); other finite values are written out in full.  NaN and
+    infinities keep their names; null stays null.
     """
     x = col_of(c).cast("double")
-    s = x.cast("string")
-    a = F.abs(x)
-    big = s.try_cast("decimal(38,10)").cast("string")
-    small = s.try_cast("decimal(38,37)").cast("string")
-    dec = F.when(a >= F.lit(1e7), big).when((a < F.lit(1e-3)) & (a > F.lit(0.0)), small)
-    trimmed = F.regexp_replace(dec, r"\.?0+$", "")
-    positional = F.when(trimmed.try_cast("double") == x, trimmed)
-    short = F.regexp_replace(s, r"\.0$", "")
-    return F.when(F.isnan(x) | (a == F.lit(float("inf"))), s).otherwise(F.coalesce(positional, short))
+    text = x.cast("string")
+    short = F.when(text.endswith(".0"), F.substring(text, F.lit(1), F.length(text) - 2)).otherwise(text)
+    full = F.call_function("format_number", x, F.lit(POSITIONAL))
+    return F.when(text.contains("E"), full).otherwise(short)

@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 
 from sensorlake.functions.geometry import SCREEN_HEIGHT, SCREEN_WIDTH, polygon_area
 from sensorlake.functions.values import decode_gender
+from sensorlake.operators import joins
 
 NOT_RELEVANT_TAG = "non-relevant"
 SCENE_MARKER = "_SCENE"
@@ -182,8 +183,13 @@ def memberships(respondents_df: DataFrame) -> DataFrame:
 
 def segment_members(studies: DataFrame, respondents_df: DataFrame) -> DataFrame:
     """Segments with their members; a segment without members gives one row with a null respondent."""
-    segs = segments(studies).dropDuplicates(["study_id", "segment_id"])
-    return segs.join(memberships(respondents_df), ["study_id", "segment_id"], "left").select(
+    key = ["study_id", "segment_id"]
+    segs = joins.small_side(segments(studies).dropDuplicates(key))
+    # Segments are few and members many: the members stay where they are, and each segment's are never gathered.
+    members = memberships(respondents_df)
+    filled = members.join(segs, key)
+    empty = segs.join(members.select(*key).distinct(), key, "left_anti")
+    return filled.unionByName(empty, allowMissingColumns=True).select(
         "study_id", "segment_id", "segment_name", "processing_state", "respondent_id"
     )
 

@@ -126,7 +126,7 @@ def export_aoi_metrics(spark: SparkSession, base: str, out: str | None = None, l
     out = out or fresh_dir(spark, "export")
     rows = export_table(t)
     data_cols = ["result_id", "respondent_label", "aoi_name", *AOI_METRICS]
-    write_export(rows, _study_names(t), out, data_cols, ["result_id"], locale=locale)
+    write_export(rows, _study_names(t), out, data_cols, "result_id", locale=locale)
     return rows.join(_study_names(t), "study_id", "left").select("study_name", *data_cols)
 
 

@@ -21,7 +21,7 @@ from sensorlake.plans import aoi_jobs, catalog_jobs, interval_jobs, signal_jobs
 from sensorlake.schemas import SIGNAL_COLUMNS, TABLES
 from sensorlake.sinks.annotated_csv import write_annotated_csv
 from sensorlake.sinks.tables import write_derived
-from sensorlake.sources.annotated_csv import list_targets, open_target, read_annotated_csv
+from sensorlake.sources.annotated_csv import list_targets, open_file, read_annotated_csv
 from sensorlake.sources.tables import StudyTables
 from sensorlake.streaming.jobs import marker_intervals_stream, signal_ingest_stream
 
@@ -111,7 +111,7 @@ def test_sensor_metadata_types_and_one_row_per_sensor(spark):
             elif t == "boolean":
                 assert v == src[k]
             elif t == "array<string>":
-                assert [str(x) for x in src[k]] == [str(x) for x in v] or isinstance(src[k], list)
+                assert [x if isinstance(x, str) else json.dumps(x) for x in src[k]] == list(v)
 
 
 def test_metadata_groups_nest_metrics_in_order(spark):
@@ -141,7 +141,7 @@ def test_da_export_uses_semicolons_and_decimal_commas(spark):
     assert any("," in c for c in metrics)
 
 
-def test_annotated_csv_layout_and_chunked_round_trip(spark, scratch):
+def test_annotated_csv_layout(spark, scratch):
     df = spark.createDataFrame(
         [("s1", i, float(i) * 1e-5, None if i % 3 else float(i) * 1e7) for i in range(23)]
         + [("s2", i, float(i), 1.5) for i in range(4)],
@@ -152,10 +152,8 @@ def test_annotated_csv_layout_and_chunked_round_trip(spark, scratch):
         flow_name="flow", sample_name="Sample name", script="script", metadata={"Units": {"temp_raw": "V, raw"}},
         unique_order=True,
     )
-    from sensorlake.sinks import annotated_csv as sink
-
-    targets = {r.sensor_id: r.path for r in list_targets(spark, scratch, "sensor_id").collect()}
-    with open_target(targets["s1"]) as f:
+    targets = {r.sensor_id: r.path for r in list_targets(spark, scratch, "sensor_id", "*.txt").collect()}
+    with open_file(targets["s1"]) as f:
         lines = f.read().decode("utf-8").splitlines()
     assert lines[0] == "﻿1.0,,"
     assert lines[1] == "#HEADER,,"
@@ -164,18 +162,24 @@ def test_annotated_csv_layout_and_chunked_round_trip(spark, scratch):
     assert lines[k + 1] == "RowNumber,Timestamp,temp_raw"
     assert [ln.split(",")[0] for ln in lines[k + 2:]] == [str(i) for i in range(23)]
     assert all("E" not in ln for ln in lines[k + 2:])
-    small = os.path.join(scratch, "small_chunks")
-    original = sink.DEFAULT_CHUNK_LINES
-    try:
-        sink.DEFAULT_CHUNK_LINES = 5
-        write_annotated_csv(df, small, ["sensor_id"], ["Timestamp", "temp_raw"], ["row_no"], kind="signals",
-                            version="1.0", flow_name="flow", sample_name="n", script="s", unique_order=True)
-    finally:
-        sink.DEFAULT_CHUNK_LINES = original
-    back = read_annotated_csv(list_targets(spark, small, "sensor_id"), channels=["temp_raw"])
-    got = sorted((r.sensor_id, r.row_no, r.ts_ms, r.temp_raw) for r in back.collect())
-    want = sorted((r.sensor_id, r.row_no, r.Timestamp, r.temp_raw) for r in df.collect())
-    assert got == want
+
+
+def test_csv_targets_in_parts_read_back_with_odd_ids_and_names(spark, scratch):
+    df = spark.createDataFrame(
+        [("a+b", i, float(i) * 1e-5, None if i % 3 else float(i) * 1e30) for i in range(23)]
+        + [("50% x/y", i, float(i), 1.5) for i in range(4)],
+        "sensor_id string, row_no long, Timestamp double, `Temp, \"raw\"` double",
+    )
+    channel = df.columns[-1]
+    write_annotated_csv(df, scratch, ["sensor_id"], ["Timestamp", channel], ["row_no"], kind="signals", version="1.0",
+                        flow_name="flow", sample_name="n", script="s", unique_order=True, part_rows=5)
+    parts = list_targets(spark, scratch, "sensor_id", "*.txt")
+    assert {r.sensor_id: r["count"] for r in parts.groupBy("sensor_id").count().collect()} == {"a+b": 5, "50% x/y": 1}
+    for r in parts.collect():
+        with open_file(r.path) as f:
+            assert f.read().decode("utf-8").startswith("﻿1.0,,")
+    back = read_annotated_csv(parts, channels=[channel])
+    assert sorted(map(tuple, back.collect()), key=_row_key) == sorted(map(tuple, df.collect()), key=_row_key)
 
 
 def test_overwrite_replaces_only_written_targets_and_reruns_are_idempotent(spark, scratch):

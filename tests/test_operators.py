@@ -55,7 +55,7 @@ def test_plain_number_text_round_trips_without_exponent(spark, values):
     for r in df.select("x", plain_number_string("x").alias("s")).collect():
         back = float(r.s)
         assert back == r.x or (math.isnan(back) and math.isnan(r.x))
-        if r.x == r.x and 1e-21 < abs(r.x) < 1e27:
+        if math.isfinite(r.x):
             assert "E" not in r.s
 
 
