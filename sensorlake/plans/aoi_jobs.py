@@ -106,6 +106,25 @@ def aoi_metrics_publish(spark: SparkSession, base: str, out: str | None = None)
     return published.select("aoi_id", "respondent_id", "study_id", *AOI_METRICS)
 
 
+def segment_aoi_metrics_publish(spark: SparkSession, base: str, out: str | None = None) -> DataFrame:
+    """Publish AOI metrics per segment: each metric's mean over the members that have it, every member weighing the same.
+
+    Takes the metrics that ``aoi_metrics_publish`` accepts; one JSON record per segment and AOI is written.
+    """
+    t = StudyTables(spark, base)
+    out = out or fresh_dir(spark, "segment_aoi_metrics")
+    published, _ = validate_aoi_metrics(t.aoi_metrics, t.aoi_definitions)
+    members = catalog.segment_members(t.studies, t.respondents).select("study_id", "segment_id", "respondent_id")
+    rows = published.join(members, ["study_id", "respondent_id"]).groupBy("study_id", "segment_id", "aoi_id").agg(
+        F.count(F.lit(1)).alias("n_respondents"), *[F.avg(m).alias(m) for m in AOI_METRICS],
+        F.min("updated_date").alias("updated_date"))
+    rows.write.mode("overwrite").parquet(f"{out}/table")
+    stored = spark.read.schema(rows.schema).parquet(f"{out}/table")
+    metric_records(stored, holder="segment_id").select("study_id", "record").write.mode("overwrite").partitionBy(
+        "study_id").text(f"{out}/records")
+    return stored
+
+
 def export_table(t: StudyTables) -> DataFrame:
     """Per-respondent AOI metrics report rows, sentinels and NaN blanked."""
     m = t.aoi_metrics.dropDuplicates()

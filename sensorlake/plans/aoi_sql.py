@@ -202,3 +202,13 @@ SELECT a.study_id, a.stimulus_id, p.aoi_id, a.name AS aoi_name, count(*) AS n_re
 FROM per p JOIN aoi_definitions a ON a.aoi_id = p.aoi_id
 GROUP BY a.study_id, a.stimulus_id, p.aoi_id, a.name
 """
+
+SEGMENT_AOI_METRICS_PUBLISH = f"""
+WITH {SEGMENTS_CTE},
+published AS ({AOI_METRICS_PUBLISH})
+SELECT p.study_id, m.segment_id, p.aoi_id, count(*) AS n_respondents, {", ".join(f"avg(p.{m}) AS {m}" for m in METRICS)},
+       min(a.updated_date) AS updated_date
+FROM published p JOIN segment_members m ON m.study_id = p.study_id AND m.respondent_id = p.respondent_id
+JOIN aoi_definitions a ON a.aoi_id = p.aoi_id
+GROUP BY ALL
+"""

@@ -8,6 +8,8 @@ over whatever tables it is given.
 
 from __future__ import annotations
 
+import warnings
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -113,6 +115,43 @@ def respondent_lookup(
     )
 
 
+def first_ids(df: DataFrame, *keys: str) -> tuple[str, ...]:
+    """The smallest ``keys`` of a table, compared in their order."""
+    first = df.agg(F.min(F.struct(*keys)).alias("k")).first().k
+    if first is None:
+        raise LookupError(f"no rows to take {', '.join(keys)} from")
+    return tuple(first)
+
+
+def stimulus_lookup(spark: SparkSession, base: str, study_id: str | None = None,
+                    stimulus_id: str | None = None) -> DataFrame:
+    """One relevant stimulus by exact id; fails unless exactly one matches.  Without parameters: the first one."""
+    found = stimuli(spark, base)
+    if study_id is None or stimulus_id is None:
+        study_id, stimulus_id = first_ids(found, "study_id", "stimulus_id")
+    return catalog.lookup_one(found, study_id=study_id, stimulus_id=stimulus_id)
+
+
+def segment_lookup(spark: SparkSession, base: str, study_id: str | None = None, segment_id: str | None = None) -> DataFrame:
+    """One segment by exact id; fails unless exactly one matches.  Without parameters: the first one."""
+    found = catalog.segments(StudyTables(spark, base).studies).select(
+        "study_id", "segment_id", F.col("segment_name").alias("name"))
+    if study_id is None or segment_id is None:
+        study_id, segment_id = first_ids(found, "study_id", "segment_id")
+    return catalog.lookup_one(found, study_id=study_id, segment_id=segment_id)
+
+
+def aoi_lookup(spark: SparkSession, base: str, study_id: str | None = None, aoi_id: str | None = None) -> DataFrame:
+    """One AOI by exact id; an unknown id gives a warning and no rows.  Without parameters: the first one."""
+    found = aois(spark, base)
+    if study_id is None or aoi_id is None:
+        study_id, aoi_id = first_ids(found, "study_id", "aoi_id")
+    found = found.filter((F.col("study_id") == study_id) & (F.col("aoi_id") == aoi_id))
+    if found.isEmpty():
+        warnings.warn(f"no AOI {aoi_id!r} in study {study_id!r}", stacklevel=2)
+    return found
+
+
 def sensor_catalog(spark: SparkSession, base: str, target: str = "respondent") -> DataFrame:
     t = StudyTables(spark, base)
     return catalog.sensor_catalog(t.sensors, t.respondents, t.studies, target)

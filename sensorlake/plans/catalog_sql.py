@@ -278,3 +278,18 @@ SELECT 'segment_members', count(*) FROM (
 UNION ALL
 SELECT 'aois', count(*) FROM aoi_definitions
 """
+
+STIMULUS_LOOKUP = f"""
+WITH {STUDY_STIMULI_CTE}
+SELECT {STIMULUS_SELECT} FROM stimuli_named WHERE relevant ORDER BY study_id, stimulus_id LIMIT 1
+"""
+
+SEGMENT_LOOKUP = f"""
+WITH {SEGMENTS_CTE}
+SELECT study_id, segment_id, segment_name AS name FROM study_segments ORDER BY study_id, segment_id LIMIT 1
+"""
+
+AOI_LOOKUP = f"""
+WITH {AOI_ROWS_CTE}
+SELECT * FROM aoi_rows ORDER BY study_id, aoi_id LIMIT 1
+"""

@@ -1,8 +1,8 @@
 """Signal jobs over a folder of study tables.
 
-Every job starts from the raw tables and builds the clean signal rows with
-``operators.signals.ingest``; in a pipeline the clean table written by
-``signal_ingest`` would be read instead.
+Every job takes the folder of the raw tables and cleans their samples itself.
+To clean them once for many jobs, write the table with ``signal_ingest`` and
+pass ``StudyTables(spark, folder, signals="<out>/table")`` instead of the folder.
 """
 
 from __future__ import annotations
@@ -19,7 +19,7 @@ from sensorlake.session import fresh_dir
 from sensorlake.sinks.annotated_csv import write_annotated_csv
 from sensorlake.sinks.tables import row_chunk, write_derived, write_partitioned
 from sensorlake.sources.annotated_csv import list_targets, read_annotated_csv
-from sensorlake.sources.tables import StudyTables
+from sensorlake.sources.tables import StudyTables, study_tables
 
 SIGNAL_SCHEMA = "sensor_id string, row_no bigint, study_id string, respondent_id string, ts_ms double, " \
     "source_ts_ms double, " + ", ".join(f"{c} double" for c in CHANNELS) + ", arrived_at timestamp_ntz"
@@ -29,6 +29,9 @@ DERIVED_SCHEMA = "study_id string, respondent_id string, sensor_id string, row_n
 
 
 def clean(t: StudyTables) -> DataFrame:
+    """Clean signal rows: from the stored table where ``t`` names one, else from the raw samples."""
+    if t.signals:
+        return read_signal_table(t.spark, t.signals)
     return signals.clean_signals(t.samples, t.clock_corrections)
 
 
@@ -59,7 +62,7 @@ def signal_ingest(spark: SparkSession, base: str, out: str | None = None) -> Dat
     samples are de-duplicated once; ``read_signal_table`` and
     ``read_quarantine`` give the two views.
     """
-    t = StudyTables(spark, base)
+    t = study_tables(spark, base)
     out = out or fresh_dir(spark, "signals")
     rows = signals.ingest_rows(t.samples, t.clock_corrections)
     write_partitioned(rows, f"{out}/table", ["study_id", "respondent_id"], cluster_cols=["sensor_id", "row_no"],
@@ -79,7 +82,7 @@ def read_quarantine(spark: SparkSession, path: str) -> DataFrame:
 
 def signal_project(spark: SparkSession, base: str,
                    channels: Sequence[str] = ("pupil_left", "no_such_channel", "gaze_x")) -> DataFrame:
-    return signals.project_channels(StudyTables(spark, base).samples, channels)
+    return signals.project_channels(study_tables(spark, base).samples, channels)
 
 
 # ------------------------------------------------------------------ cutting and rebasing
@@ -88,12 +91,12 @@ TRUNCATE_COLUMNS = ["sensor_id", "row_no", "study_id", "respondent_id", "ts_ms",
 
 
 def truncate_keep(spark: SparkSession, base: str, kinds: Sequence[str] = ("Stimulus",)) -> DataFrame:
-    t = StudyTables(spark, base)
+    t = study_tables(spark, base)
     return signals.truncate(clean(t), respondent_intervals(t, kinds), keep=True).select(*TRUNCATE_COLUMNS)
 
 
 def truncate_drop(spark: SparkSession, base: str, kinds: Sequence[str] = ("Stimulus",)) -> DataFrame:
-    t = StudyTables(spark, base)
+    t = study_tables(spark, base)
     return signals.truncate(clean(t), respondent_intervals(t, kinds), keep=False).select(*TRUNCATE_COLUMNS)
 
 
@@ -115,7 +118,7 @@ def truncate_gap_runs(spark: SparkSession, base: str) -> DataFrame:
 
 def rebase_signals(spark: SparkSession, base: str,
                    kinds: Sequence[str] = intervals.KINDS) -> DataFrame:
-    t = StudyTables(spark, base)
+    t = study_tables(spark, base)
     return signals.rebase_signals(clean(t), respondent_intervals(t, kinds)).select(
         "study_id", "respondent_id", "sensor_id", "row_no", "type", "interval_id", "ts_ms", "rebased_ms"
     )
@@ -127,7 +130,7 @@ def rebase_timestamps(spark: SparkSession, base: str, stimulus_id: str | None =
 
     Without ``stimulus_id``: the stimulus with most closed intervals (ties: smallest id).
     """
-    t = StudyTables(spark, base)
+    t = study_tables(spark, base)
     frags = closed_stimulus_intervals(t)
     if stimulus_id is None:
         top = frags.groupBy("interval_id").count().orderBy(F.col("count").desc(), "interval_id").first()
@@ -147,25 +150,27 @@ def rebase_timestamps(spark: SparkSession, base: str, stimulus_id: str | None =
 
 
 def sample_rate(spark: SparkSession, base: str) -> DataFrame:
-    t = StudyTables(spark, base)
+    t = study_tables(spark, base)
     return signals.sample_rate(clean(t)).select(
         "sensor_id", "study_id", "respondent_id", "n_rows", "median_gap_ms", "rate_hz"
     )
 
 
 def sample_rate_approx(spark: SparkSession, base: str) -> DataFrame:
-    t = StudyTables(spark, base)
+    t = study_tables(spark, base)
     return signals.sample_rate(clean(t), approx=True).select("sensor_id", "n_rows", "median_gap_ms", "rate_hz")
 
 
 def skin_temperature_calibrate(spark: SparkSession, base: str, gain: float = 1.0) -> DataFrame:
-    return signals.calibrate_temperature(StudyTables(spark, base).samples, gain)
+    return signals.calibrate_temperature(study_tables(spark, base).samples, gain)
 
 
 def skin_temperature_rows(t: StudyTables, gain: float = 1.0, exact: bool = False) -> DataFrame:
     """Calibrated rows of each respondent's chosen skin sensor; only those sensors' samples are cleaned."""
     choice = joins.materialize(catalog.skin_sensor_choice(t.sensors, t.respondents))
     ids = signals.sensor_ids(choice)
+    if t.signals:
+        return signals.skin_temperature(clean(t), ids, gain, exact)
     samples = signals.of_sensors(t.samples, ids)
     clocks = signals.of_sensors(t.clock_corrections, ids)
     return signals.skin_temperature(signals.clean_signals(samples, clocks), ids, gain, exact)
@@ -175,31 +180,34 @@ def skin_temperature_flow(spark: SparkSession, base: str, gain: float = 1.0, exa
                           flow: str = "skin_temperature", out: str | None = None, version: str = "1.0") -> DataFrame:
     """Calibrate each respondent's chosen skin channel and store it as a derived sensor.
 
-    Respondents without rows are rejected before writing.  The rows are
-    stored partitioned by study, flow and respondent (replacing this flow's
-    earlier rows for those respondents) and as one annotated CSV per
-    respondent.  Returns the stored rows.
+    The rows are stored partitioned by study, flow and respondent, replacing
+    this flow's earlier rows for those respondents.  The annotated CSVs, per
+    respondent, are written from the stored rows, which are returned.
+    Respondents without stored rows are listed in ``<out>/rejected``.
     """
-    t = StudyTables(spark, base)
+    t = study_tables(spark, base)
     out = out or fresh_dir(spark, "derived")
     rows = skin_temperature_rows(t, gain, exact)
     write_derived(rows, f"{out}/table", flow, cluster_cols=["sensor_id", "row_no"], spread=["sensor_id", row_chunk()])
+    stored = spark.read.schema(DERIVED_SCHEMA).parquet(f"{out}/table").filter(F.col("flow") == flow)
+    people = ["study_id", "respondent_id"]
+    t.respondents.select(*people).join(stored.select(*people).distinct(), people, "left_anti").write.mode(
+        "overwrite").parquet(f"{out}/rejected")
     write_annotated_csv(
-        rows, f"{out}/csv", ["study_id", "respondent_id"], ["ts_ms", "temp_f", "temp_c"], ["row_no"],
+        stored, f"{out}/csv", people, ["ts_ms", "temp_f", "temp_c"], ["row_no"],
         kind="signals", version=version, flow_name=flow, sample_name="Skin temperature", script=flow,
         parameters={"gain": gain, "celsius": "exact" if exact else "approx"},
         metadata={"Units": {"ts_ms": "ms", "temp_f": "F", "temp_c": "C"}},
         unique_order=True,
     )
-    stored = spark.read.schema(DERIVED_SCHEMA).parquet(f"{out}/table")
-    return stored.filter(F.col("flow") == flow).select(
+    return stored.select(
         "study_id", "respondent_id", "sensor_id", "row_no", "ts_ms", "temp_f", "temp_c"
     )
 
 
 def output_validation(spark: SparkSession, base: str) -> DataFrame:
     """Respondents whose skin-temperature result cannot be stored: ``no_rows`` or ``no_channel``."""
-    t = StudyTables(spark, base)
+    t = study_tables(spark, base)
     per = skin_temperature_rows(t).groupBy("respondent_id").agg(
         F.count(F.lit(1)).alias("n"), F.count("temp_c").alias("n_values")
     )
@@ -218,7 +226,7 @@ def derived_signal_overwrite(spark: SparkSession, base: str, out: str | None = N
     """
     from sensorlake.plans.catalog_jobs import largest_study
 
-    t = StudyTables(spark, base)
+    t = study_tables(spark, base)
     path = f"{out or fresh_dir(spark, 'derived_runs')}/table"
     big = largest_study(t)
     runs = [
@@ -242,7 +250,7 @@ def derived_signal_overwrite(spark: SparkSession, base: str, out: str | None = N
 
 def stimulus_skin_temperature(spark: SparkSession, base: str) -> DataFrame:
     """Mean Celsius per respondent and stimulus, and how far into the stimulus the last sample fell."""
-    t = StudyTables(spark, base)
+    t = study_tables(spark, base)
     temps = skin_temperature_rows(t)
     iv = closed_stimulus_intervals(t)
     rebased = signals.rebase_signals(temps, iv, group=["interval_id"])
@@ -254,7 +262,7 @@ def stimulus_skin_temperature(spark: SparkSession, base: str) -> DataFrame:
 
 def segment_stimulus_skin_temperature(spark: SparkSession, base: str) -> DataFrame:
     """Mean skin temperature per segment and stimulus, each respondent weighted equally."""
-    t = StudyTables(spark, base)
+    t = study_tables(spark, base)
     per = stimulus_skin_temperature(spark, base)
     members = catalog.segment_members(t.studies, t.respondents).filter(F.col("respondent_id").isNotNull())
     return per.join(members.select("study_id", "segment_id", "respondent_id"), ["study_id", "respondent_id"]).groupBy(
@@ -267,7 +275,7 @@ def segment_stimulus_skin_temperature(spark: SparkSession, base: str) -> DataFra
 
 def stimulus_temperature_quantiles(spark: SparkSession, base: str) -> DataFrame:
     """Approximate 10th, 50th and 90th percentile of skin temperature per stimulus (mergeable sketches)."""
-    t = StudyTables(spark, base)
+    t = study_tables(spark, base)
     temps = skin_temperature_rows(t).filter(F.col("temp_c").isNotNull())
     inside = signals.rebase_signals(temps, closed_stimulus_intervals(t), group=["interval_id"])
     q = F.percentile_approx("temp_c", [0.1, 0.5, 0.9], 10000)
@@ -283,7 +291,7 @@ def stimulus_reach_approx(spark: SparkSession, base: str) -> DataFrame:
     aggregation is exact and stays small (pairs, not samples), so no sketch
     error is needed.
     """
-    t = StudyTables(spark, base)
+    t = study_tables(spark, base)
     pairs = ranges.range_join(
         clean(t).select("study_id", "respondent_id", "ts_ms"),
         closed_stimulus_intervals(t).select("study_id", "respondent_id", F.col("interval_id").alias("stimulus_id"),
@@ -321,25 +329,26 @@ def stimulus_pupil_metrics(t: StudyTables) -> DataFrame:
 def stimulus_pupil_metrics_write(spark: SparkSession, base: str, out: str | None = None,
                                  flow: str = "pupil_metrics", version: str = "1.0") -> DataFrame:
     """Per respondent and stimulus interval, mean pupil sizes stored as time-sorted metrics."""
-    t = StudyTables(spark, base)
+    t = study_tables(spark, base)
     out = out or fresh_dir(spark, "metrics")
     rows = stimulus_pupil_metrics(t)
     write_derived(rows, f"{out}/table", flow, cluster_cols=["seq"])
+    schema = ("study_id string, respondent_id string, seq bigint, stimulus_id string, ts_ms double, n_samples bigint, "
+              "mean_pupil_left double, mean_pupil_right double, flow string")
+    stored = spark.read.schema(schema).parquet(f"{out}/table").filter(F.col("flow") == flow)
     write_annotated_csv(
-        rows, f"{out}/csv", ["study_id", "respondent_id"],
+        stored, f"{out}/csv", ["study_id", "respondent_id"],
         ["stimulus_id", "ts_ms", "n_samples", "mean_pupil_left", "mean_pupil_right"], ["ts_ms", "stimulus_id"],
         kind="metrics", version=version, flow_name=flow, sample_name="Pupil metrics", script=flow,
     )
-    schema = ("study_id string, respondent_id string, seq bigint, stimulus_id string, ts_ms double, n_samples bigint, "
-              "mean_pupil_left double, mean_pupil_right double, flow string")
-    return spark.read.schema(schema).parquet(f"{out}/table").select(
+    return stored.select(
         "study_id", "respondent_id", "seq", "stimulus_id", "ts_ms", "n_samples", "mean_pupil_left", "mean_pupil_right"
     )
 
 
 def stimulus_signal_bins(spark: SparkSession, base: str, bin_ms: float = 1000.0) -> DataFrame:
     """Mean pupil size across respondents in fixed bins from each stimulus's onset."""
-    t = StudyTables(spark, base)
+    t = study_tables(spark, base)
     sig = clean(t)
     rebased = signals.rebase_signals(sig.select("study_id", "respondent_id", "sensor_id", "row_no", "ts_ms",
                                                 "pupil_left"), respondent_intervals(t, ["Stimulus"]))
@@ -354,7 +363,7 @@ def stimulus_signal_bins(spark: SparkSession, base: str, bin_ms: float = 1000.0)
 
 def scene_pupil_response(spark: SparkSession, base: str) -> DataFrame:
     """Mean pupil size per respondent and scene over the scene's fragments."""
-    t = StudyTables(spark, base)
+    t = study_tables(spark, base)
     scenes = intervals.scene_intervals(t.scene_fragments, t.respondents, t.studies).filter(
         F.col("start_ms") < F.col("end_ms")
     )
@@ -377,7 +386,7 @@ def scene_pupil_response(spark: SparkSession, base: str) -> DataFrame:
 
 def annotation_heart_rate(spark: SparkSession, base: str) -> DataFrame:
     """Mean heart rate during each kind (name) of annotation, per study."""
-    t = StudyTables(spark, base)
+    t = study_tables(spark, base)
     ann = intervals.annotation_intervals(t.annotations, t.respondents, t.studies)
     n_iv = ann.groupBy("study_id", "name").agg(F.count(F.lit(1)).alias("n_intervals"))
     hr = clean(t).filter(F.col("heart_rate").isNotNull()).select(
@@ -394,7 +403,7 @@ def annotation_heart_rate(spark: SparkSession, base: str) -> DataFrame:
 
 def annotation_stimulus_overlap(spark: SparkSession, base: str) -> DataFrame:
     """Pairs of annotation and stimulus intervals of one respondent that meet, with the overlap length."""
-    t = StudyTables(spark, base)
+    t = study_tables(spark, base)
     ann = intervals.annotation_intervals(t.annotations, t.respondents, t.studies).filter(
         F.col("start_ms").isNotNull() & F.col("end_ms").isNotNull()
     ).select(
@@ -422,7 +431,7 @@ def annotation_stimulus_overlap(spark: SparkSession, base: str) -> DataFrame:
 
 def sensor_coverage(spark: SparkSession, base: str) -> DataFrame:
     """Per sensor: raw, distinct, untimed, negative, corrected and clean row counts."""
-    t = StudyTables(spark, base)
+    t = study_tables(spark, base)
     raw = t.samples.groupBy("sensor_id").agg(F.count(F.lit(1)).alias("n_raw"))
     d = signals.distinct_samples(t.samples.select("sensor_id", "row_no", "ts_ms"))
     ts = F.col("ts_ms")
@@ -456,7 +465,7 @@ def sensor_coverage(spark: SparkSession, base: str) -> DataFrame:
 
 def late_sample_report(spark: SparkSession, base: str, threshold_s: float = 3600.0) -> DataFrame:
     """Per sensor, rows that landed more than ``threshold_s`` after they were recorded."""
-    t = StudyTables(spark, base)
+    t = study_tables(spark, base)
     rows = signals.distinct_samples(t.samples.select("sensor_id", "row_no", "study_id", "respondent_id", "ts_ms",
                                                      "arrived_at")).filter(is_number("ts_ms"))
     # One row per sensor, broadcast after a count, so the samples are never shuffled by (possibly hot) sensor.
@@ -478,7 +487,7 @@ def sample_duplicate_report(spark: SparkSession, base: str) -> DataFrame:
 
     Rows are grouped on every column (nulls equal, NaN equal), then per key.
     """
-    t = StudyTables(spark, base)
+    t = study_tables(spark, base)
     cols = [f.name for f in TABLES["samples"].fields]
     variants = t.samples.groupBy(*cols).agg(F.count(F.lit(1)).alias("__copies"))
     keys = variants.groupBy("sensor_id", "row_no").agg(
@@ -492,7 +501,7 @@ def sample_duplicate_report(spark: SparkSession, base: str) -> DataFrame:
 
 def respondent_session_summary(spark: SparkSession, base: str) -> DataFrame:
     """One overview row per respondent."""
-    t = StudyTables(spark, base)
+    t = study_tables(spark, base)
     iv = stimulus_intervals_of(t).groupBy("respondent_id").agg(
         F.count(F.lit(1)).alias("n_stimulus_intervals"), F.sum("duration_ms").alias("stimulus_ms")
     )
@@ -532,7 +541,7 @@ def write_sensor_csv(t: StudyTables, out: str, version: str = "1.0") -> None:
 
 def annotated_csv_write(spark: SparkSession, base: str, out: str | None = None) -> DataFrame:
     """Write one annotated CSV per sensor and read the files back (an exact round trip of the distinct rows)."""
-    t = StudyTables(spark, base)
+    t = study_tables(spark, base)
     out = out or fresh_dir(spark, "signal_csv")
     write_sensor_csv(t, out)
     return read_annotated_csv(list_targets(spark, out, "sensor_id", "*.txt"))
@@ -558,7 +567,7 @@ def respondent_stimulus_coverage(spark: SparkSession, base: str, max_gap_factor:
     intervals through the range join, and the per-sensor medians are a table
     of one row per sensor, broadcast after a count.
     """
-    t = StudyTables(spark, base)
+    t = study_tables(spark, base)
     rows = clean(t)
     gaps = signals.gap_rows(rows)
     rates = signals.sample_rate(rows, gaps=gaps)
@@ -614,7 +623,7 @@ def segment_signal_quality(spark: SparkSession, base: str, late_after_s: float =
     aggregation, the bucketed lag, the banded exact median); only the small
     per-sensor table meets the memberships.
     """
-    t = StudyTables(spark, base)
+    t = study_tables(spark, base)
     distinct = signals.distinct_samples(
         t.samples.select("sensor_id", "row_no", "ts_ms", "arrived_at")
     ).join(joins.small_side(t.sensors.select("sensor_id", "recording_start")), "sensor_id", "left")

@@ -36,15 +36,18 @@ def validate_aoi_metrics(
     return published, rejected
 
 
-def metric_records(published: DataFrame, metrics: Sequence[str] = AOI_METRICS) -> DataFrame:
-    """One JSON record per row: ``{aoiDefinition, segment, stats, updatedDate}``, missing stats as null."""
+def metric_records(published: DataFrame, metrics: Sequence[str] = AOI_METRICS, holder: str = "respondent_id") -> DataFrame:
+    """One JSON record per row: ``{aoiDefinition, segment, stats, updatedDate}``, missing stats as null.
+
+    ``segment`` is whom the metrics describe: the id in the column ``holder``.
+    """
     body = F.struct(
         F.struct(F.col("aoi_id").alias("id")).alias("aoiDefinition"),
-        F.struct(F.col("respondent_id").alias("id")).alias("segment"),
+        F.struct(F.col(holder).alias("id")).alias("segment"),
         F.struct(*[F.col(m) for m in metrics]).alias("stats"),
         F.col("updated_date").alias("updatedDate"),
     )
-    return published.select("study_id", "aoi_id", "respondent_id",
+    return published.select("study_id", "aoi_id", holder,
                             F.to_json(body, {"ignoreNullFields": "false"}).alias("record"))
 
 

@@ -56,13 +56,13 @@ def write_derived(
     df: DataFrame,
     path: str,
     flow: str,
-    target_col: str = "respondent_id",
+    target_cols: Sequence[str] = ("respondent_id",),
     overwrite: bool = True,
     cluster_cols: Sequence[str] = (),
     spread: Sequence[Column | str] = (),
 ) -> None:
-    """Store a flow's derived rows partitioned by ``study_id``, ``flow`` and the target column."""
+    """Store a flow's derived rows partitioned by ``study_id``, ``flow`` and the target columns."""
     if not flow:
         raise ValueError("a flow name is required")
     tagged = df.withColumn("flow", F.lit(flow))
-    write_partitioned(tagged, path, ["study_id", "flow", target_col], overwrite, cluster_cols, spread)
+    write_partitioned(tagged, path, ["study_id", "flow", *target_cols], overwrite, cluster_cols, spread)

@@ -22,11 +22,14 @@ class StudyTables:
     """Lazy handles on every study table under ``base``.
 
     Attributes are DataFrames; nothing is read until an action runs.
+    ``signals`` may name a stored signal table; jobs then read their clean
+    signal rows from it instead of cleaning the raw samples.
     """
 
-    def __init__(self, spark: SparkSession, base: str):
+    def __init__(self, spark: SparkSession, base: str, signals: str | None = None):
         self.spark = spark
         self.base = base
+        self.signals = signals
 
     def _read(self, name: str) -> DataFrame:
         return read_table(self.spark, self.base, name)
@@ -74,3 +77,8 @@ class StudyTables:
     @cached_property
     def aoi_metrics(self) -> DataFrame:
         return self._read("aoi_metrics")
+
+
+def study_tables(spark: SparkSession, source: str | StudyTables) -> StudyTables:
+    """The tables in a folder; tables that are already at hand are returned as they are."""
+    return source if isinstance(source, StudyTables) else StudyTables(spark, source)
