@@ -11,7 +11,7 @@ from __future__ import annotations
 from collections.abc import Iterator, Mapping
 
 import numpy as np
-import pandas as pd
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -70,12 +70,16 @@ def measure_text(text: str | None) -> tuple[int, int, int, int, int]:
 def measure(docs: DataFrame, text: str = "text", into: str = "measures") -> DataFrame:
     """Add the struct column ``into`` with the measures of each whole text."""
 
-    def each(batches: Iterator[pd.Series]) -> Iterator[pd.DataFrame]:
+    names = [m.split()[0] for m in MEASURES.split(", ")]
+
+    def each(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
+        # One text at a time becomes a Python string; a batch may hold very long ones.
         for batch in batches:
-            yield pd.DataFrame([measure_text(t) for t in batch], columns=[m.split()[0] for m in MEASURES.split(", ")],
-                               dtype="int64")
+            measured = [measure_text(t.as_py()) for t in batch]
+            yield pa.StructArray.from_arrays([pa.array([m[i] for m in measured], pa.int64()) for i in range(len(names))],
+                                             names)
 
-    return docs.withColumn(into, F.pandas_udf(each, MEASURES)(F.col(text)))
+    return docs.withColumn(into, F.arrow_udf(each, MEASURES)(F.col(text)))
 
 
 def base_failed(m: str = "measures", min_words: int = MIN_WORDS, max_repeat: float = MAX_REPEAT_SHARE) -> Column:

@@ -14,6 +14,7 @@ from itertools import combinations
 
 import numpy as np
 import pandas as pd
+import pyarrow as pa
 import xxhash
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -65,11 +66,12 @@ def text_fingerprint(text: str | None, width: int = SHINGLE_WORDS) -> int:
 def fingerprint(text: Column | str, width: int = SHINGLE_WORDS) -> Column:
     """SimHash of each whole text; null counts as empty."""
 
-    def each(batches: Iterator[pd.Series]) -> Iterator[pd.Series]:
+    def each(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
+        # One text at a time becomes a Python string; a batch may hold very long ones.
         for batch in batches:
-            yield pd.Series([text_fingerprint(t, width) for t in batch], dtype="int64")
+            yield pa.array((text_fingerprint(t.as_py(), width) for t in batch), pa.int64())
 
-    return F.pandas_udf(each, "long")(F.col(text) if isinstance(text, str) else text)
+    return F.arrow_udf(each, "long")(F.col(text) if isinstance(text, str) else text)
 
 
 def spanning_links(prints: np.ndarray, max_bits: int) -> tuple[list[np.ndarray], list[np.ndarray]]:

@@ -16,7 +16,7 @@ from collections.abc import Iterator
 from dataclasses import dataclass
 
 import numpy as np
-import pandas as pd
+import pyarrow as pa
 import zstandard
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -175,13 +175,13 @@ def score(text: Column | str, model: ToxicityModel | None) -> Column:
     if model is None:
         return F.lit(0.0)
 
-    def each(batches: Iterator[pd.Series]) -> Iterator[pd.Series]:
+    def each(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
         near, (constant, first, second) = distances(model.toxic, model.ordinary), model.weights
         for batch in batches:
-            d = np.array([near.of(t) for t in batch], float).reshape(-1, 2)
-            yield pd.Series(1 / (1 + np.exp(-np.clip(constant + d @ [first, second], -30, 30))))
+            d = np.array([near.of(t.as_py()) for t in batch], float).reshape(-1, 2)
+            yield pa.array(1 / (1 + np.exp(-np.clip(constant + d @ [first, second], -30, 30))))
 
-    return F.pandas_udf(each, "double")(F.col(text) if isinstance(text, str) else text)
+    return F.arrow_udf(each, "double")(F.col(text) if isinstance(text, str) else text)
 
 
 def held_out(doc_id: str = "doc_id", folds: int = 5) -> Column:
