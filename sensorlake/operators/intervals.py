@@ -139,12 +139,8 @@ def annotation_targets(respondents: DataFrame, studies: DataFrame) -> DataFrame:
     return seen.unionByName(scenes).dropDuplicates(["study_id", "respondent_id", "stimulus_id"])
 
 
-def annotation_intervals(annotations: DataFrame, respondents: DataFrame, studies: DataFrame) -> DataFrame:
-    """Annotation fragments on known stimuli as intervals.
-
-    ``interval_id`` numbers each respondent's ``(parent_id, name)`` groups by
-    first appearance (annotation id as a number, then array position).
-    """
+def annotation_fragments(annotations: DataFrame, respondents: DataFrame, studies: DataFrame) -> DataFrame:
+    """Annotation fragments on known stimuli, each with the ``annotation_id`` and ``name`` of its annotation."""
     frags = annotations.select(
         "annotation_id", "study_id", "name", F.posexplode("fragments").alias("__pos", "f")
     ).filter(F.col("f").isNotNull()).select(
@@ -153,7 +149,16 @@ def annotation_intervals(annotations: DataFrame, respondents: DataFrame, studies
         F.col("f.text").alias("text"), F.col("f.range_start").alias("start_ms"),
         F.col("f.range_end").alias("end_ms"),
     )
-    kept = frags.join(annotation_targets(respondents, studies), ["study_id", "respondent_id", "stimulus_id"], "inner")
+    return frags.join(annotation_targets(respondents, studies), ["study_id", "respondent_id", "stimulus_id"], "inner")
+
+
+def annotation_intervals(annotations: DataFrame, respondents: DataFrame, studies: DataFrame) -> DataFrame:
+    """Annotation fragments on known stimuli as intervals.
+
+    ``interval_id`` numbers each respondent's ``(parent_id, name)`` groups by
+    first appearance (annotation id as a number, then array position).
+    """
+    kept = annotation_fragments(annotations, respondents, studies)
     order_key = F.struct(
         F.col("annotation_id").try_cast("double").alias("n"), F.col("annotation_id").alias("s"), F.col("__pos")
     )

@@ -404,10 +404,10 @@ def annotation_heart_rate(spark: SparkSession, base: str) -> DataFrame:
 def annotation_stimulus_overlap(spark: SparkSession, base: str) -> DataFrame:
     """Pairs of annotation and stimulus intervals of one respondent that meet, with the overlap length."""
     t = study_tables(spark, base)
-    ann = intervals.annotation_intervals(t.annotations, t.respondents, t.studies).filter(
+    ann = intervals.annotation_fragments(t.annotations, t.respondents, t.studies).filter(
         F.col("start_ms").isNotNull() & F.col("end_ms").isNotNull()
     ).select(
-        "study_id", "respondent_id", F.col("interval_id").alias("annotation_id"),
+        "study_id", "respondent_id", "annotation_id",
         F.col("name").alias("annotation_name"), F.col("start_ms").alias("a_start_ms"), F.col("end_ms").alias("a_end_ms"),
     )
     stim = closed_stimulus_intervals(t).select(

@@ -306,10 +306,10 @@ FROM n_iv n LEFT JOIN stats s USING (study_id, name)
 
 ANNOTATION_STIMULUS_OVERLAP = f"""
 WITH {INTERVALS_CTE},
-a AS (SELECT * FROM annotation_intervals WHERE start_ms IS NOT NULL AND end_ms IS NOT NULL),
+a AS (SELECT * FROM annotation_kept WHERE start_ms IS NOT NULL AND end_ms IS NOT NULL),
 s AS (SELECT * FROM stimulus_intervals WHERE start_ms IS NOT NULL AND end_ms IS NOT NULL),
 pairs AS (
-    SELECT a.study_id, a.respondent_id, a.interval_id AS annotation_id, a.name AS annotation_name,
+    SELECT a.study_id, a.respondent_id, a.annotation_id, a.name AS annotation_name,
            a.start_ms AS a_start_ms, a.end_ms AS a_end_ms, s.interval_id AS stimulus_id, s.start_ms AS s_start_ms,
            s.end_ms AS s_end_ms, least(a.end_ms, s.end_ms) - greatest(a.start_ms, s.start_ms) AS overlap_ms
     FROM a JOIN s ON s.study_id = a.study_id AND s.respondent_id = a.respondent_id
