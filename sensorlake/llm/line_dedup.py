@@ -2,13 +2,15 @@
 
 Near-equal lines are found by a segment-partition join: a line is cut into one
 segment more than the edits allowed, so two lines within that distance share a
-segment unchanged.  Segments are indexed by line length and position; a line
-looks up its own substrings at the few positions where a shared segment can
-stand.  What meets is verified with a banded bit-parallel edit distance.
+segment unchanged.  Longer lines are allowed more edits.  Segments are indexed by
+line length and position; a line looks up its own substrings at the few positions
+where a shared segment can stand.  What meets is verified with a banded edit
+distance.
 """
 
 from __future__ import annotations
 
+from collections.abc import Callable, Sequence
 from functools import reduce
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -16,7 +18,11 @@ from pyspark.sql import functions as F
 
 from sensorlake.operators import joins
 
-MAX_EDITS = 1
+# Edits allowed between two lines, by the length from which the shorter one is allowed them (multiples of LENGTH_STEP).
+Edits = Sequence[tuple[int, int]]
+MAX_EDITS: Edits = ((0, 2), (40, 3), (256, 4), (1024, 6))
+# Lines are indexed by their length in steps of so many characters; no line is allowed more edits than that.
+LENGTH_STEP = 8
 # Shorter lines, such as headings and list marks, repeat by nature and are left alone.
 MIN_CHARS = 30
 # A document that owes more than this share of its text to one earlier document is a copy of it.
@@ -36,78 +42,65 @@ def lines(docs: DataFrame, min_chars: int = MIN_CHARS) -> DataFrame:
         "line_id", F.struct(F.xxhash64("line").alias("a"), F.xxhash64(F.lit(1), "line").alias("b")))
 
 
-def segment(number: int, edits: int, n: Column) -> tuple[Column, Column]:
-    """Start (from 1) and length of one of the ``edits + 1`` even segments of a line of ``n`` characters."""
-    k = edits + 1
-    shorter, base = k - n % k, F.floor(n / k).cast("int")
-    longer_before = F.greatest(F.lit(number) - shorter, F.lit(0))
-    return number * base + longer_before + 1, base + (F.lit(number) >= shorter).cast("int")
+def segments(edits: int, low: Column, shifted: bool) -> list[Column]:
+    """Keys of the ``edits + 1`` segments of a line that is indexed under the length ``low``.
 
-
-def keys(edits: int, fewer: int) -> list[Column]:
-    """Keys under which a line looks for lines that are ``fewer`` characters shorter.
-
-    A shared segment can be shifted only as far as the edits before it and those
-    after it allow.  With ``fewer`` 0 and no shift these are the line's own segments.
+    One half of the segments is counted from the start of the line and the other
+    from its end, so they don't depend on its exact length.  With ``shifted``
+    they are also taken at the places to which edits can have moved them: among
+    too few edits to touch every segment, one stays whole with no more edits
+    between it and its end of the line than there are segments.
     """
-    n, found = F.col("n") - fewer, []
+    size, from_start, found = F.floor(low / (edits + 1)).cast("int"), edits // 2 + 1, []
     for i in range(edits + 1):
-        start, length = segment(i, edits, n)
-        for shift in range(max(-i, fewer - (edits - i)), min(i, fewer + edits - i) + 1):
-            found.append(F.xxhash64(n, F.lit(i), F.substring("line", start + shift, length)))
+        before = i if i < from_start else i - from_start
+        start = size * before + 1 if i < from_start else F.col("n") - size * (before + 1) + 1
+        for shift in range(-before, before + 1) if shifted else [0]:
+            found.append(F.xxhash64(low, F.lit(i), F.substring("line", start + shift, size)))
     return found
 
 
-def within_edits(pairs: DataFrame, a: str, b: str, edits: int = MAX_EDITS) -> DataFrame:
-    """The rows of ``pairs`` whose texts ``a`` and ``b`` are at most ``edits`` insertions, deletions or changes apart.
+def by_length(edits: Edits, low: Column, value: Callable[[int], Column]) -> Column:
+    """``value`` of the edits that lines indexed under the length ``low`` are allowed."""
+    first, *longer = sorted(edits)
+    return reduce(lambda rest, e: F.when(low >= e[0], value(e[1])).otherwise(rest), longer, value(first[1]))
+
+
+def near_lines(found: DataFrame, edits: Edits | int = MAX_EDITS) -> DataFrame:
+    """Pairs ``(line_id, near_id)`` of different lines at most ``edits`` apart, each pair once in either order.
 
-    One bit set per number of edits holds, for each diagonal of the band, whether
-    the texts so far are that close; every character updates all diagonals at once.
+    A single number of ``edits`` holds for lines of every length.
     """
-    band = range(2 * edits + 1)
-
-    def step(texts: Column, state: Column, j: Column) -> Column:
-        equal = reduce(Column.__add__, [
-            F.when(F.get(texts["a"], j + (t - edits)) == F.get(texts["b"], j), F.lit(1 << t)).otherwise(F.lit(0))
-            for t in band])
-        after: list[Column] = []
-        for d in range(edits + 1):
-            now = F.get(state, F.lit(d)).bitwiseAND(equal)
-            if d:
-                fewer = F.get(state, F.lit(d - 1))
-                now = now.bitwiseOR(fewer).bitwiseOR(F.shiftright(fewer, 1)).bitwiseOR(
-                    F.shiftleft(after[-1], 1).bitwiseAND(F.lit((1 << len(band)) - 1)))
-            after.append(now)
-        return F.array(*after)
-
-    start = F.array(*[F.lit(sum(1 << t for t in band if 0 <= t - edits <= d)) for d in range(edits + 1)])
-    steps = F.when(F.length(b) > 0, F.sequence(F.lit(0), F.length(b) - 1)).otherwise(F.array().cast("array<int>"))
-    # The transform over one element names the split texts, so they are split once a pair and not once a character.
-    texts = F.array(F.struct(F.split(a, "").alias("a"), F.split(b, "").alias("b")))
-    closest = F.get(F.transform(texts, lambda t: F.get(F.aggregate(steps, start, lambda s, j: step(t, s, j)), F.lit(edits))), F.lit(0))
-    last = F.length(a) - F.length(b) + edits
-    diagonal = F.call_function("shiftleft", F.lit(1), last)
-    return pairs.filter(F.when(last.between(0, 2 * edits), closest.bitwiseAND(diagonal) != 0).otherwise(F.lit(False)))
-
-
-def near_lines(found: DataFrame, edits: int = MAX_EDITS) -> DataFrame:
-    """Pairs ``(line_id, near_id)`` of different lines at most ``edits`` apart, each pair once in either order."""
-    own = keys(edits, 0)
-    distinct = found.groupBy("line_id").agg(
-        F.first(F.array(*own)).alias("own"),
-        F.first(F.array(*[k for fewer in range(1, edits + 1) for k in keys(edits, fewer)])).alias("shorter"))
-    distinct = joins.materialize(distinct)
-    index = distinct.select("line_id", F.explode("own").alias("key"))
-    probes = distinct.select(F.col("line_id").alias("near_id"), F.explode("shorter").alias("key"))
-    same_length = index.join(index.select(F.col("line_id").alias("near_id"), "key"), "key").filter("line_id < near_id")
-    met = joins.small_side(same_length.unionByName(index.join(probes, "key")).select("line_id", "near_id").distinct())
-    wanted = joins.small_side(met.select("line_id").union(met.select("near_id")).distinct())
-    texts = joins.materialize(found.join(wanted, "line_id", "left_semi").groupBy("line_id").agg(F.first("line").alias("line")))
-    both = met.join(texts, "line_id").join(texts.select(F.col("line_id").alias("near_id"), F.col("line").alias("near")), "near_id")
-    return within_edits(both, "line", "near", edits).select("line_id", "near_id")
-
-
-def repeats(docs: DataFrame, edits: int = MAX_EDITS, min_chars: int = MIN_CHARS, copy_share: float = COPY_SHARE) -> DataFrame:
+    levels = ((0, edits),) if isinstance(edits, int) else edits
+    if max(e for _, e in levels) > LENGTH_STEP or any(start % LENGTH_STEP for start, _ in levels):
+        raise ValueError(f"at most {LENGTH_STEP} edits, from lengths that are multiples of {LENGTH_STEP}")
+    n = F.col("n")
+    low = n - n % LENGTH_STEP
+    lower = low - LENGTH_STEP
+
+    def probes(at: Column) -> Column:
+        return by_length(levels, at, lambda e: F.array(*segments(e, at, True)))
+
+    # A line also looks among those indexed under the next lower length if they can be close enough.
+    reaches = (lower >= 0) & (n - by_length(levels, lower, F.lit) < low)
+    distinct = joins.materialize(found.groupBy(F.col("line_id.a").alias("id")).agg(
+        F.first("n").alias("n"),
+        F.first(by_length(levels, low, lambda e: F.array(*segments(e, low, False)))).alias("own"),
+        F.first(F.when(reaches, F.concat(probes(low), probes(lower))).otherwise(probes(low))).alias("probes")))
+    index = distinct.select("id", "n", F.explode("own").alias("key"))
+    others = distinct.select(F.col("id").alias("near"), F.col("n").alias("near_n"), F.explode("probes").alias("key"))
+    in_order = (F.col("near_n") > n) | ((F.col("near_n") == n) & (F.col("near") > F.col("id")))
+    met = joins.small_side(index.join(others, "key").filter(
+        in_order & (F.col("near_n") - n <= by_length(levels, low, F.lit))).select("id", "near").distinct())
+    wanted = joins.small_side(met.select("id").union(met.select("near")).distinct())
+    texts = joins.materialize(found.withColumn("id", F.col("line_id.a")).join(wanted, "id", "left_semi").groupBy("id", "line_id").agg(
+        F.first("line").alias("line"), F.first("n").alias("n")))
+    both = met.join(texts, "id").join(texts.select(
+        F.col("id").alias("near"), F.col("line_id").alias("near_id"), F.col("line").alias("near_line")), "near")
+    return both.filter(F.call_function("levenshtein", "line", "near_line", by_length(levels, low, F.lit)) >= 0).select("line_id", "near_id")
+
+
+def repeats(docs: DataFrame, edits: Edits | int = MAX_EDITS, min_chars: int = MIN_CHARS, copy_share: float = COPY_SHARE) -> DataFrame:
     """``(doc_id, dropped)``: the numbers of the lines that repeat an earlier line, for documents that have any.
 
     Earlier means a smaller ``doc_id``, or a smaller line number in the same
@@ -131,7 +124,7 @@ def repeats(docs: DataFrame, edits: int = MAX_EDITS, min_chars: int = MIN_CHARS,
     return per_home.filter(~copied).groupBy("doc_id").agg(F.flatten(F.collect_list("numbers")).alias("dropped"))
 
 
-def without_repeats(docs: DataFrame, edits: int = MAX_EDITS, min_chars: int = MIN_CHARS) -> DataFrame:
+def without_repeats(docs: DataFrame, edits: Edits | int = MAX_EDITS, min_chars: int = MIN_CHARS) -> DataFrame:
     """The documents without their repeated lines, and ``n_dropped``, how many those were.  Every document stays."""
     dropped = joins.small_side(repeats(docs, edits, min_chars))
     kept = F.filter(F.split("text", "\n"), lambda line, i: ~F.array_contains("dropped", i))

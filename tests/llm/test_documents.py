@@ -123,6 +123,25 @@ def test_near_lines_match_brute_force(spark, edits):
     assert got == {frozenset(p) for p in combinations(set(text.values()), 2) if edit_distance(*p) <= edits}
 
 
+def test_longer_lines_are_allowed_more_edits(spark):
+    rng, allowed = random.Random(9), ((0, 1), (32, 2), (64, 4))
+    texts = []
+    for n in (30, 31, 33, 40, 62, 65, 67, 90):
+        base = "".join(rng.choice("abcü😀 ") for _ in range(n - 2))
+        texts.append(f"<{base}>")
+        for _ in range(25):
+            t = base
+            for _ in range(rng.randint(1, 5)):
+                i = rng.randrange(len(t))
+                t = rng.choice([t[:i] + t[i + 1:], t[:i] + "Z" + t[i:], t[:i] + "Y" + t[i + 1:]])
+            texts.append(f"<{t}>")
+    found = line_dedup.lines(documents(spark, texts), 5)
+    text = {r.line_id: r.line for r in found.collect()}
+    got = {frozenset((text[r.line_id], text[r.near_id])) for r in line_dedup.near_lines(found, allowed).collect()}
+    assert got == {frozenset(p) for p in combinations(set(text.values()), 2)
+                   if edit_distance(*p) <= max(e for start, e in allowed if start <= min(map(len, p)))}
+
+
 def test_repeated_lines_go_and_copies_stay(spark):
     rng = random.Random(6)
     own = [words(rng, 30) for _ in range(4)]
