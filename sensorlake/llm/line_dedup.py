@@ -16,6 +16,7 @@ from functools import reduce
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from sensorlake.llm import simhash
 from sensorlake.operators import joins
 
 # Edits allowed between two lines, by the length from which the shorter one is allowed them (multiples of LENGTH_STEP).
@@ -101,12 +102,12 @@ def near_lines(found: DataFrame, edits: Edits | int = MAX_EDITS) -> DataFrame:
 
 
 def repeats(docs: DataFrame, edits: Edits | int = MAX_EDITS, min_chars: int = MIN_CHARS, copy_share: float = COPY_SHARE) -> DataFrame:
-    """``(doc_id, dropped)``: the numbers of the lines that repeat an earlier line, for documents that have any.
+    """``(doc_id, dropped, original)`` for documents with lines that repeat an earlier one; ``dropped`` has their numbers.
 
     Earlier means a smaller ``doc_id``, or a smaller line number in the same
-    document.  Lines that a document shares with the one earlier document it is
-    mostly a copy of stay: such documents are for document-level
-    de-duplication, which would no longer find them as fragments.
+    document.  ``original`` is the earlier document that wrote more than
+    ``copy_share`` of this one's text, if there is one: its ``doc_id`` and, as
+    ``numbers``, the first place here of each of its lines.
     """
     found = lines(docs, min_chars)
     firsts = joins.materialize(found.groupBy("line_id").agg(
@@ -118,18 +119,58 @@ def repeats(docs: DataFrame, edits: Edits | int = MAX_EDITS, min_chars: int = MI
     earliest = firsts.join(nearest, "line_id", "left").filter("times > 1 or near_home < home").select(
         "line_id", F.least("home", "near_home").alias("home"))
     repeated = found.join(joins.small_side(earliest), "line_id").filter(F.struct("doc_id", "line_no") > F.col("home"))
-    per_home = repeated.groupBy("doc_id", F.col("home.doc_id").alias("home_id")).agg(
+    per_line = repeated.groupBy("doc_id", "home").agg(
         F.sum("n").alias("shared"), F.max("doc_chars").alias("doc_chars"), F.collect_set("line_no").alias("numbers"))
+    per_home = per_line.groupBy("doc_id", F.col("home.doc_id").alias("home_id")).agg(
+        F.sum("shared").alias("shared"), F.max("doc_chars").alias("doc_chars"), F.flatten(F.collect_list("numbers")).alias("numbers"),
+        F.collect_list(F.array_min("numbers")).alias("first_numbers"))
     copied = (F.col("home_id") != F.col("doc_id")) & (F.col("shared") > copy_share * F.col("doc_chars"))
-    return per_home.filter(~copied).groupBy("doc_id").agg(F.flatten(F.collect_list("numbers")).alias("dropped"))
+    original = F.when(copied, F.struct(F.col("home_id").alias("doc_id"), F.col("first_numbers").alias("numbers")))
+    return per_home.groupBy("doc_id").agg(
+        F.flatten(F.collect_list("numbers")).alias("dropped"), F.max_by(original, F.when(copied, F.col("shared"))).alias("original"))
 
 
-def without_repeats(docs: DataFrame, edits: Edits | int = MAX_EDITS, min_chars: int = MIN_CHARS) -> DataFrame:
-    """The documents without their repeated lines, and ``n_dropped``, how many those were.  Every document stays."""
-    dropped = joins.small_side(repeats(docs, edits, min_chars))
-    kept = F.filter(F.split("text", "\n"), lambda line, i: ~F.array_contains("dropped", i))
-    return docs.join(dropped, "doc_id", "left").withColumn(
-        "text", F.when(F.col("dropped").isNull(), F.col("text")).otherwise(F.array_join(kept, "\n"))).withColumn(
+def kept_text(text: str, dropped: str) -> Column:
+    """``text`` without the lines whose numbers are in ``dropped``; null drops none."""
+    kept = F.filter(F.split(text, "\n"), lambda line, i: ~F.array_contains(dropped, i))
+    return F.when(F.col(dropped).isNull(), F.col(text)).otherwise(F.array_join(kept, "\n"))
+
+
+def sparing_copies(docs: DataFrame, found: DataFrame) -> DataFrame:
+    """``repeats`` in which near duplicates keep the lines they share with their original.
+
+    Near-duplicate removal takes such a document out as a whole, but could not
+    tell it from what its own lines leave over.  So it is spared only when the
+    SimHash of what it keeps is near that of what its original keeps.
+    """
+    found = joins.materialize(found)
+    copies = found.filter("original is not null").select(
+        "doc_id", F.col("original.doc_id").alias("original_id"), F.array_except("dropped", "original.numbers").alias("spared"))
+    # An original that may be spared itself has no settled text to compare with.
+    copies = joins.small_side(copies.join(copies.select(F.col("doc_id").alias("original_id")), "original_id", "left_anti"))
+    originals = joins.small_side(copies.select(F.col("original_id").alias("doc_id")).distinct().join(found, "doc_id", "left").select(
+        "doc_id", "dropped"))
+    texts = docs.select("doc_id", "text")
+    copy = texts.join(copies, "doc_id").select(
+        "doc_id", "original_id", "spared", simhash.fingerprint(kept_text("text", "spared")).alias("copy"))
+    original = texts.join(originals, "doc_id").select(
+        F.col("doc_id").alias("original_id"), simhash.fingerprint(kept_text("text", "dropped")).alias("original"))
+    linked = copy.join(original, "original_id").filter(
+        F.bit_count(F.col("copy").bitwiseXOR(F.col("original"))) <= simhash.MAX_BITS).select("doc_id", "spared")
+    return found.join(linked, "doc_id", "left").select("doc_id", F.coalesce("spared", "dropped").alias("dropped"))
+
+
+def without_repeats(
+    docs: DataFrame, edits: Edits | int = MAX_EDITS, min_chars: int = MIN_CHARS, spare_copies: bool = False,
+) -> DataFrame:
+    """The documents without their repeated lines, and ``n_dropped``, how many those were.  Every document stays.
+
+    With ``spare_copies``, documents that near-duplicate removal will take out
+    afterwards keep what it knows them by.
+    """
+    found = repeats(docs, edits, min_chars)
+    dropped = joins.small_side(sparing_copies(docs, found) if spare_copies else found.select("doc_id", "dropped"))
+    return docs.join(dropped, "doc_id", "left").withColumn("text", kept_text("text", "dropped")).withColumn(
         "n_dropped", F.coalesce(F.size("dropped"), F.lit(0))).select(*docs.columns, "n_dropped")
 
 
@@ -139,9 +180,9 @@ def document_lines(spark: SparkSession, tables: str) -> DataFrame:
 
 
 def drop_repeated_lines(spark: SparkSession, docs: DataFrame, tables: str) -> DataFrame:
-    """The documents with repeated lines removed and their length brought up to date."""
+    """The documents with repeated lines removed and their length brought up to date, ready for near-duplicate removal."""
     # Whole rows travel as one column, so their own columns may have any names.
-    result = without_repeats(docs.select("doc_id", "text", F.struct("*").alias("row")))
+    result = without_repeats(docs.select("doc_id", "text", F.struct("*").alias("row")), spare_copies=True)
     length = F.when(F.col("n_dropped") > 0, F.length("text")).otherwise(F.col("row.n_chars")).cast("long")
     now = {"text": F.col("text"), "n_chars": length}
     return result.select(*[now.get(c, F.col("row")[c]).alias(c) for c in docs.columns])

@@ -142,13 +142,33 @@ def test_longer_lines_are_allowed_more_edits(spark):
                    if edit_distance(*p) <= max(e for start, e in allowed if start <= min(map(len, p)))}
 
 
+def test_a_changed_word_does_not_save_a_line(spark):
+    line = "Please read the terms of use of this page before you copy any of it."
+    texts = [line, line.replace("any", "all"), line.replace("copy any", "quote all")]
+    got = [r.text for r in line_dedup.without_repeats(documents(spark, texts).select("doc_id", "text")).orderBy("doc_id").collect()]
+    assert got == [texts[0], "", texts[2]]
+
+
 def test_repeated_lines_go_and_copies_stay(spark):
     rng = random.Random(6)
     own = [words(rng, 30) for _ in range(4)]
     notice = "This notice stands in many documents, number 1."
     texts = [f"{own[0]}\n{notice}", f"{notice}\n{own[1]}", f"{own[2]}\n{notice.replace('1', '2')}", f"{own[0]}\n{notice}", "short\nshort"]
-    got = {r.doc_id: r.text for r in line_dedup.without_repeats(documents(spark, texts).select("doc_id", "text")).collect()}
+    docs = documents(spark, texts)
+    got = {r.doc_id: r.text for r in line_dedup.without_repeats(docs.select("doc_id", "text"), spare_copies=True).collect()}
     assert got == {0: texts[0], 1: own[1], 2: own[2], 3: texts[3], 4: texts[4]}
+    # Without near-duplicate removal to follow, copies lose their lines like any other document.
+    got = {r.doc_id: r.text for r in line_dedup.without_repeats(docs.select("doc_id", "text")).collect()}
+    assert got == {0: texts[0], 1: own[1], 2: own[2], 3: "", 4: texts[4]}
+
+
+def test_only_near_duplicates_keep_shared_lines(spark):
+    rng = random.Random(10)
+    shared, first, second = words(rng, 60), words(rng, 40), words(rng, 40)
+    docs = documents(spark, [f"{shared}\n{first}", f"{shared}\n{second}", f"{shared}\n{first}\n{shared}"])
+    got = {r.doc_id: r.text for r in line_dedup.drop_repeated_lines(spark, docs, "").collect()}
+    assert got == {0: f"{shared}\n{first}", 1: second, 2: f"{shared}\n{first}"}
+    assert {r.doc_id for r in simhash.keep_one_each(spark, line_dedup.drop_repeated_lines(spark, docs, ""), "").collect()} == {0, 1}
 
 
 def test_sketches(spark, odd_texts):
