@@ -24,14 +24,19 @@ Edits = Sequence[tuple[int, int]]
 MAX_EDITS: Edits = ((0, 2), (40, 3), (256, 4), (1024, 6))
 # Lines are indexed by their length in steps of so many characters; no line is allowed more edits than that.
 LENGTH_STEP = 8
-# Shorter lines, such as headings and list marks, repeat by nature and are left alone.
+# Shorter lines are compared exactly only: a few edits can make another statement of them.
 MIN_CHARS = 30
+# Lines shorter than that count from three words on, or six characters of a script that doesn't separate words by spaces.
+# Single words and marks, such as headings and brackets, repeat by nature and are left alone.
+WORDY = r"\S\s+\S+\s+\S|[\p{IsHan}\p{IsHiragana}\p{IsKatakana}\p{IsThai}\p{IsLao}\p{IsKhmer}\p{IsMyanmar}]{6}"
 # A document that owes more than this share of its text to one earlier document is a copy of it.
 COPY_SHARE = 0.5
 
 
 def lines(docs: DataFrame, min_chars: int = MIN_CHARS) -> DataFrame:
-    """``(doc_id, line_no, line, n, line_id, doc_chars)`` of every line with at least ``min_chars`` characters.
+    """``(doc_id, line_no, line, n, line_id, doc_chars)`` of every line that may go.
+
+    Those are the lines with at least ``min_chars`` characters or three words.
 
     Lines end at a line feed; white space around them doesn't count.  Two
     64-bit hashes make up ``line_id``.  Rows without an id or text have no lines.
@@ -39,7 +44,7 @@ def lines(docs: DataFrame, min_chars: int = MIN_CHARS) -> DataFrame:
     each = docs.filter("doc_id is not null").select(
         "doc_id", F.length("text").alias("doc_chars"), F.posexplode(F.split("text", "\n")).alias("line_no", "raw"))
     trimmed = each.select("doc_id", "doc_chars", "line_no", F.btrim("raw").alias("line")).withColumn("n", F.length("line"))
-    return trimmed.filter(F.col("n") >= min_chars).withColumn(
+    return trimmed.filter((F.col("n") >= min_chars) | F.col("line").rlike(WORDY)).withColumn(
         "line_id", F.struct(F.xxhash64("line").alias("a"), F.xxhash64(F.lit(1), "line").alias("b")))
 
 
@@ -112,7 +117,7 @@ def repeats(docs: DataFrame, edits: Edits | int = MAX_EDITS, min_chars: int = MI
     found = lines(docs, min_chars)
     firsts = joins.materialize(found.groupBy("line_id").agg(
         F.min(F.struct("doc_id", "line_no")).alias("home"), F.count(F.lit(1)).alias("times")))
-    near = near_lines(found, edits)
+    near = near_lines(found.filter(F.col("n") >= min_chars), edits)
     either = near.union(near.select("near_id", "line_id"))
     homes = firsts.select(F.col("line_id").alias("near_id"), F.col("home").alias("near_home"))
     nearest = either.join(homes, "near_id").groupBy("line_id").agg(F.min("near_home").alias("near_home"))

@@ -149,6 +149,12 @@ def test_a_changed_word_does_not_save_a_line(spark):
     assert got == [texts[0], "", texts[2]]
 
 
+def test_short_statements_go_and_single_words_stay(spark):
+    texts = ["All rights reserved.\nContents", "Contents\nAll rights reserved.\nAll rights reversed.", "版权所有侵权必究", "版权所有侵权必究"]
+    got = [r.text for r in line_dedup.without_repeats(documents(spark, texts).select("doc_id", "text")).orderBy("doc_id").collect()]
+    assert got == [texts[0], "Contents\nAll rights reversed.", texts[2], ""]
+
+
 def test_repeated_lines_go_and_copies_stay(spark):
     rng = random.Random(6)
     own = [words(rng, 30) for _ in range(4)]
