@@ -24,7 +24,6 @@ from pyspark.sql import functions as F
 # Labelled documents per class that a model is fitted on, and the longest document taken into that sample.
 SAMPLE_DOCS = 4000
 SAMPLE_CHARS = 20_000
-TOXIC_WORDS = 100
 ORDINARY_WORDS = 2000
 STEMS = range(4, 9)
 
@@ -94,10 +93,12 @@ def distances(toxic: bytes, ordinary: bytes) -> Distances:
 
 
 def telling_words(toxic: list[str], ordinary: list[str]) -> tuple[list[bytes], list[bytes]]:
-    """The words that mark toxic documents, by evidence, and the most frequent words of ordinary ones.
+    """All words that mark toxic documents, by evidence, and the most frequent words of ordinary ones.
 
     The evidence of a word is that of its best stem: how many toxic documents
     hold the stem, times the logarithm of how much rarer it is elsewhere.
+    Documents that have it between the same two words count once, so the
+    chance words of a text with many copies are no evidence.
     """
 
     def spread(texts: list[str]) -> tuple[Counter, Counter]:
@@ -111,15 +112,27 @@ def telling_words(toxic: list[str], ordinary: list[str]) -> tuple[list[bytes], l
     (toxic_words, toxic_stems), (ordinary_words, ordinary_stems) = spread(toxic), spread(ordinary)
     least = max(2, len(toxic) // 200)
 
+    # Only stems in enough documents get a set of places, which bounds memory.
+    places: dict[bytes, set[tuple[bytes, bytes]]] = {s: set() for s, n in toxic_stems.items() if n >= least}
+    for text in toxic:
+        own = [b"", *text.encode("utf-8", "surrogatepass").lower().split(), b""]
+        first: dict[bytes, tuple[bytes, bytes]] = {}
+        for before, word, after in zip(own, own[1:], own[2:]):
+            for k in STEMS:
+                if len(word) >= k and word[:k] in places:
+                    first.setdefault(word[:k], (before, after))
+        for stem, place in first.items():
+            places[stem].add(place)
+
     def evidence(stem: bytes) -> float:
-        n = toxic_stems[stem]
+        n = len(places.get(stem, ()))
         ratio = n / len(toxic) / ((ordinary_stems[stem] + 0.5) / len(ordinary))
         return n * math.log(ratio) if n >= least and ratio > 20 else 0.0
 
     best = {w: max([0.0, *(evidence(w[:k]) for k in STEMS if len(w) >= k)]) for w in toxic_words}
     marked = sorted((w for w in best if best[w] > 0), key=lambda w: (-best[w], -toxic_words[w], w))
     usual = sorted(ordinary_words, key=lambda w: (-ordinary_words[w], w))
-    return marked[:TOXIC_WORDS], usual[:ORDINARY_WORDS]
+    return marked, usual[:ORDINARY_WORDS]
 
 
 def calibrate(points: np.ndarray, toxic: np.ndarray, weights: np.ndarray) -> tuple[float, float, float]:

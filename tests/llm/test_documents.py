@@ -80,6 +80,16 @@ def test_toxicity_on_held_out_text(spark):
     assert toxicity.fit(docs, labels.filter("toxic = 0")) is None
 
 
+def test_variants_and_copies_do_not_crowd_out_rarer_toxic_words():
+    rng = random.Random(11)
+    # Made-up insults stand for toxic words: one in hundreds of forms, one rare, and a text with many copies.
+    toxic = [f"{words(rng, 20)} zorgface{i} {words(rng, 20)}" for i in range(400)]
+    toxic += [f"{words(rng, 20)} blortling {words(rng, 20)}" for _ in range(20)] + [f"{words(rng, 20)} quumblest {words(rng, 20)}"] * 30
+    marked, _ = toxicity.telling_words(toxic, [words(rng, 40) for _ in range(1000)])
+    assert b"blortling" in marked and b"quumblest" not in marked
+    assert {f"zorgface{i}".encode() for i in range(400)} <= set(marked)
+
+
 def test_any_four_positions_hold_an_indexed_triple():
     assert len(simhash.triples()) == 20
     assert all(any(set(t) <= set(four) for t in simhash.triples()) for four in combinations(range(8), 4))
