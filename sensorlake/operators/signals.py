@@ -38,10 +38,8 @@ def distinct_samples(samples: DataFrame) -> DataFrame:
 def clock_status(samples_distinct: DataFrame, clocks_distinct: DataFrame) -> DataFrame:
     """Per sensor with a companion clock: its study and respondent, row counts of both and whether they differ.
 
-    Both counts come from one partially aggregated union rather than a join,
-    so the plan holds the de-duplicated inputs unchanged (no filter inferred
-    from a join key) and Spark reuses their shuffles for the main path instead
-    of de-duplicating the sample table a second time.
+    Both counts come from one partially aggregated union rather than a join.
+    Give it the keys of clocked sensors only: no others can differ.
     """
     one, zero, none = F.lit(1).cast("long"), F.lit(0).cast("long"), F.lit(None).cast("string")
     tagged = samples_distinct.select(
@@ -79,17 +77,18 @@ def ingest_rows(
     store both with a single pass over the samples, and every respondent with
     samples has at least one row.
     """
-    # Rows without a key belong to no sensor.  Stating the filters here keeps every use of ``s`` and ``c`` the
-    # same plan (the joins below would otherwise infer them on one path only), so each is shuffled once.
+    # Rows without a key belong to no sensor.
     keyed = F.col("sensor_id").isNotNull() & F.col("row_no").isNotNull()
     s = distinct_samples(samples.filter(keyed))
     c = clock_corrections.filter(keyed).repartition(*ROW_KEY).distinct()
-    status = clock_status(s, c)
+    # Only sensors with a companion clock are counted, so the keys of all others are shuffled once, above.
+    clocked = joins.small_side(clock_corrections.filter(keyed).select("sensor_id").distinct(), broadcast_rows)
+    keys = samples.filter(keyed).select(*ROW_KEY, "study_id", "respondent_id").join(clocked, "sensor_id", "left_semi")
+    # The result has a row per clocked sensor.  Joining it by shuffle would move every sample by sensor, and one
+    # sensor may hold a third of them, so it is broadcast where the count allows.
+    status = joins.materialize(clock_status(distinct_samples(keys), c))
     flags = status.select("sensor_id", "mismatch")
-    # One row per sensor with a companion clock.  Joining it by shuffle would move every sample by sensor, and one
-    # sensor may hold a third of them, so it is broadcast once a cheap count of clocked sensors proves it small.
-    n_clocked = clock_corrections.select("sensor_id").distinct().count()
-    if n_clocked <= broadcast_rows:
+    if status.count() <= broadcast_rows:
         flags = F.broadcast(flags)
     kept = s.join(flags, "sensor_id", "left").filter(F.col("mismatch").isNull() | ~F.col("mismatch"))
     withclock = kept.join(c.withColumnRenamed("ts_ms", "__clock_ts"), ROW_KEY, "left").select(

@@ -183,16 +183,18 @@ def skin_temperature_flow(spark: SparkSession, base: str, gain: float = 1.0, exa
     The rows are stored partitioned by study, flow and respondent, replacing
     this flow's earlier rows for those respondents.  The annotated CSVs, per
     respondent, are written from the stored rows, which are returned.
-    Respondents without stored rows are listed in ``<out>/rejected``.
+    Respondents without rows are listed in ``<out>/rejected`` before anything is
+    stored.
     """
     t = study_tables(spark, base)
     out = out or fresh_dir(spark, "derived")
-    rows = skin_temperature_rows(t, gain, exact)
-    write_derived(rows, f"{out}/table", flow, cluster_cols=["sensor_id", "row_no"], spread=["sensor_id", row_chunk()])
-    stored = spark.read.schema(DERIVED_SCHEMA).parquet(f"{out}/table").filter(F.col("flow") == flow)
     people = ["study_id", "respondent_id"]
-    t.respondents.select(*people).join(stored.select(*people).distinct(), people, "left_anti").write.mode(
-        "overwrite").parquet(f"{out}/rejected")
+    rows = joins.materialize(skin_temperature_rows(t, gain, exact))
+    with_rows = joins.small_side(rows.select(*people).distinct())
+    t.respondents.select(*people).join(with_rows, people, "left_anti").write.mode("overwrite").parquet(f"{out}/rejected")
+    write_derived(rows, f"{out}/table", flow, cluster_cols=["sensor_id", "row_no"], spread=["sensor_id", row_chunk()])
+    stored = spark.read.schema(DERIVED_SCHEMA).parquet(f"{out}/table").filter(F.col("flow") == flow).join(
+        with_rows, people, "left_semi")
     write_annotated_csv(
         stored, f"{out}/csv", people, ["ts_ms", "temp_f", "temp_c"], ["row_no"],
         kind="signals", version=version, flow_name=flow, sample_name="Skin temperature", script=flow,
@@ -222,7 +224,8 @@ def derived_signal_overwrite(spark: SparkSession, base: str, out: str | None = N
 
     Run 1: flow ``skin_temp``, gain 1, everyone.  Run 2: same flow, gain 2,
     overwrite, only the largest study's respondents.  Run 3: flow
-    ``skin_temp_f``, gain 5, append, everyone, done twice.
+    ``skin_temp_f``, gain 5, append, everyone, done twice.  Each of the four
+    can be repeated in the same ``out`` after a stop.
     """
     from sensorlake.plans.catalog_jobs import largest_study
 
@@ -235,11 +238,11 @@ def derived_signal_overwrite(spark: SparkSession, base: str, out: str | None = N
         (3, "skin_temp_f", 5.0, False, None),
         (3, "skin_temp_f", 5.0, False, None),
     ]
-    for run, flow, gain, overwrite, study in runs:
+    for number, (run, flow, gain, overwrite, study) in enumerate(runs):
         rows = skin_temperature_rows(t, gain)
         if study is not None:
             rows = rows.filter(F.col("study_id") == F.lit(study))
-        write_derived(rows.withColumn("run", F.lit(run)), path, flow, overwrite=overwrite,
+        write_derived(rows.withColumn("run", F.lit(run)), path, flow, overwrite=overwrite, run_id=str(number),
                       cluster_cols=["sensor_id", "row_no"], spread=["sensor_id", row_chunk()])
     stored = spark.read.schema(DERIVED_SCHEMA + ", run int").parquet(path)
     return stored.select("flow", "run", "study_id", "respondent_id", "sensor_id", "row_no", "ts_ms", "temp_f", "temp_c")

@@ -8,7 +8,7 @@ from functools import reduce
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from sensorlake.operators import joins
+from sensorlake.operators import joins, signals
 from sensorlake.plans import signal_jobs
 from sensorlake.session import fresh_dir
 from sensorlake.sinks.tables import row_chunk, write_partitioned
@@ -39,9 +39,11 @@ def respondent_withdrawal(spark: SparkSession, base: str, respondent_ids: Sequen
     """Write every table again without the data of some respondents; report what was removed and what stays.
 
     ``out`` becomes a folder of study tables with the signal table in
-    ``signals``.  Each written table is read again, and the job fails if one
-    still names a withdrawn respondent or sensor.  Without ``respondent_ids``:
-    the smallest id of each study.
+    ``signals``; without one in ``base`` it is made from the samples that stay.
+    Nothing of the withdrawn is written anywhere.  Each written table is read
+    again, quarantined rows included, and the job fails if one still names a
+    withdrawn respondent or sensor.  Without ``respondent_ids``: the smallest id
+    of each study.
     """
     t = study_tables(spark, base)
     out = out or fresh_dir(spark, "withdrawal")
@@ -51,22 +53,24 @@ def respondent_withdrawal(spark: SparkSession, base: str, respondent_ids: Sequen
     sensors = joins.small_side(t.sensors.filter(F.col("respondent_id").isin(*ids)).select("sensor_id").distinct())
     report = []
 
+    def check(name: str, written: DataFrame) -> None:
+        if amount(without(written, ids, sensors)).first().n != amount(written).first().n:
+            raise RuntimeError(f"{name} still holds data of withdrawn respondents")
+
     def compare(name: str, before: DataFrame, after: DataFrame) -> None:
         left = amount(after).first().n
-        if amount(without(after, ids, sensors)).first().n != left:
-            raise RuntimeError(f"{name} still holds data of withdrawn respondents")
         report.append(amount(before).select(F.lit(name).alias("table_name"), (F.col("n") - left).alias("n_removed"),
                                             F.lit(left).cast("long").alias("n_left")))
 
     for name in PERSONAL_TABLES:
         before = getattr(t, name)
         without(before, ids, sensors).write.mode("overwrite").parquet(f"{out}/{name}.parquet")
+        check(name, read_table(spark, out, name))
         compare(name, before, read_table(spark, out, name))
-    if not t.signals:
-        signal_jobs.signal_ingest(spark, t, f"{out}/before")
-    stored = t.signals or f"{out}/before/table"
-    rows = spark.read.schema(signal_jobs.SIGNAL_TABLE_SCHEMA).parquet(stored)
+    rows = (spark.read.schema(signal_jobs.SIGNAL_TABLE_SCHEMA).parquet(t.signals) if t.signals
+            else signals.ingest_rows(t.samples, t.clock_corrections))
     write_partitioned(without(rows, ids, sensors), f"{out}/signals", ["study_id", "respondent_id"],
                       cluster_cols=["sensor_id", "row_no"], spread=["sensor_id", row_chunk()])
-    compare("signals", signal_jobs.read_signal_table(spark, stored), signal_jobs.read_signal_table(spark, f"{out}/signals"))
+    check("signals", spark.read.schema(signal_jobs.SIGNAL_TABLE_SCHEMA).parquet(f"{out}/signals"))
+    compare("signals", signals.clean_rows(rows), signal_jobs.read_signal_table(spark, f"{out}/signals"))
     return reduce(DataFrame.unionByName, report)

@@ -35,6 +35,8 @@ def _norm(v):
         if abs(v) < 1e-6:
             return 0.0
         return float(f"{v:.9g}")
+    if isinstance(v, dict):
+        return _norm(tuple(v.values()))
     if isinstance(v, (list, tuple)):
         return tuple(_norm(x) for x in v)
     if hasattr(v, "item") and not isinstance(v, (str, bytes)):
