@@ -8,7 +8,8 @@ import pytest
 from pyspark.sql import functions as F
 
 from oracle import _rows, data_dir
-from sensorlake.plans import aoi_jobs, catalog_jobs, interval_jobs, response_jobs, signal_jobs, withdrawal
+from sensorlake.functions.descriptions import descriptions, read_described
+from sensorlake.plans import aoi_jobs, catalog_jobs, interval_jobs, response_jobs, result_store, signal_jobs, withdrawal
 from sensorlake.schemas import AOI_METRICS
 from sensorlake.sources.annotated_csv import open_file
 from sensorlake.sources.tables import StudyTables
@@ -78,6 +79,36 @@ def test_a_second_withdrawal_removes_nothing(spark, scratch):
     assert [(r.n_removed, r.n_left) for r in again] == [(0, first[r.table_name].n_left) for r in again]
 
 
+def test_a_withdrawal_leaves_nothing_of_the_withdrawn(spark, scratch):
+    base = data_dir("odd")
+    tables = StudyTables(spark, base)
+    gone = tables.respondents.agg(F.min("respondent_id")).first()[0]
+    sensors = [r.sensor_id for r in tables.sensors.filter(F.col("respondent_id") == gone).collect()]
+    withdrawal.respondent_withdrawal(spark, base, [gone], scratch).collect()
+    folders = spark.read.format("binaryFile").option("recursiveFileLookup", "true").option(
+        "pathGlobFilter", "*.parquet").load(scratch).select("path").collect()
+    assert folders and sensors
+    for path in (r.path for r in folders):
+        assert gone not in path
+        text = spark.read.parquet(path).select(F.to_json(F.struct("*")).alias("row"))
+        assert not text.filter(F.regexp_like("row", F.lit("|".join([gone, *sensors])))).take(1), path
+
+
+def test_results_are_stored_with_units_and_replaced_as_a_whole(spark, scratch):
+    base = data_dir("sf0.001")
+    first = result_store.derived_results_store(spark, base, scratch).collect()
+    again = result_store.derived_results_store(spark, base, scratch).collect()
+    assert _rows(first) == _rows(again)
+    for kind in result_store.KINDS:
+        table = read_described(spark, f"{scratch}/{kind}/table", result_store.PEOPLE)
+        assert table.count() == sum(r.n_rows for r in first if r.kind == kind)
+        assert descriptions(table.schema)["Units"] == result_store.KINDS[kind].units
+    lines = spark.read.option("recursiveFileLookup", "true").text(f"{scratch}/signals/csv").filter("value like 'Units,ms,F,C%'")
+    assert lines.count() == sum(r.n_rows > 0 for r in first if r.kind == "signals")
+    with pytest.raises(ValueError, match="needs the columns"):
+        result_store.check_columns(spark.range(1), {})
+
+
 def test_unknown_ids_fail_or_warn(spark):
     base = data_dir("sf0.001")
     study = catalog_jobs.study_list(spark, base).first().study_id
