@@ -21,7 +21,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer, models
 
-from sensorlake.llm.vocabulary import UnitEncoder, unit_encoder
+from sensorlake.llm.vocabulary import unit_encoder
 
 LEAF_CHARS = 1 << 14
 # Texts whose ids a task holds as Python objects before it hands them back.
@@ -97,7 +97,7 @@ def encode(docs: DataFrame, tokenizer: str, leaf_chars: int = LEAF_CHARS, round_
         encoder = unit_encoder(tokenizer)
         for chunk in (batch[at:at + CHUNK] for batch in batches for at in range(0, len(batch), CHUNK)):
             ids = [encoder.encode(t).astype(np.int32) for t in chunk]
-            texts = {"text": [decoded(encoder, i) for i in ids]} if round_trip else {}
+            texts = {"text": [encoder.decode(i) for i in ids]} if round_trip else {}
             yield pd.DataFrame({"ids": ids} | texts)
 
     made = F.pandas_udf(each, "ids array<int>, text string" if round_trip else "ids array<int>")("text").alias("made")
@@ -175,16 +175,12 @@ def split_specials(model: PieceModel, text: str) -> Iterator[str]:
     yield from pieces(model, text)
 
 
-def decoded(encoder: UnitEncoder, ids: np.ndarray) -> str:
-    return encoder.tokenizer.decode(ids.tolist(), skip_special_tokens=False)
-
-
 def decoded_text(tokenizer: str) -> Column:
     """The text that the column ``ids`` decodes to; null for null."""
     def each(batches: Iterator[pd.Series]) -> Iterator[pd.Series]:
         encoder = unit_encoder(tokenizer)
         for batch in batches:
-            yield pd.Series([None if ids is None else decoded(encoder, ids) for ids in batch], dtype=object)
+            yield pd.Series([None if ids is None else encoder.decode(ids) for ids in batch], dtype=object)
 
     return F.pandas_udf(each, "string")("ids")
 

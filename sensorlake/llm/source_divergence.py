@@ -8,12 +8,12 @@ arithmetic is on integers, so results don't depend on the order of the rows.
 
 from __future__ import annotations
 
+import string
 import sys
 from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-import pyarrow.compute as pc
 from pyspark import cloudpickle
 from pyspark.ml.feature import CountVectorizer
 from pyspark.sql import Column, DataFrame, SparkSession, Window
@@ -37,18 +37,13 @@ MARK = "\0"
 def keyed_terms(text: Column, lang: Column) -> Column:
     """The terms of a text in order, with only A-Z lower-cased, each followed by the mark and the language."""
 
-    def each(batches: Iterator[tuple[pa.Array, pa.Array]]) -> Iterator[pa.Array]:
-        for texts, langs in batches:
-            words = pc.split_pattern_regex(pc.ascii_lower(texts), BETWEEN_TERMS)
-            document, term = pc.list_parent_indices(words), pc.list_flatten(words)
-            found = pc.not_equal(term, "")
-            document, term = document.filter(found), term.filter(found)
-            starts = np.searchsorted(document.to_numpy(), np.arange(len(texts) + 1))
-            keys = pc.binary_join_element_wise(term, langs.take(document), MARK)
-            yield pa.ListArray.from_arrays(pa.array(starts, pa.int32()), keys)
-
-    # Spark's lower() changes other letters too, and translate() takes many times as long as Arrow's kernels.
-    return F.arrow_udf(each, "array<string>")(text, lang)
+    def key(term: Column) -> Column:
+        # lower() also changes other letters, so terms that have any take the slower way.
+        plain = F.octet_length(term) == F.length(term)
+        low = F.when(plain, F.lower(term)).otherwise(F.translate(term, string.ascii_uppercase, string.ascii_lowercase))
+        return F.concat(low, F.lit(MARK), lang)
+
+    return F.transform(F.array_remove(F.split(text, BETWEEN_TERMS), ""), key)
 
 
 def term_counts(docs: DataFrame, min_docs: int = MIN_DOCS) -> tuple[DataFrame, DataFrame]:

@@ -32,10 +32,18 @@ class UnitEncoder:
         self.encode_unit = encode_unit or self.encode_whole
         self.cache: dict[str, bytes] = {}
         self.cache_units = CACHE_UNITS
+        # Without a decoder of its own, a tokenizer decodes ids to their tokens with spaces between.
+        self.tokens = None if tokenizer.decoder else [tokenizer.id_to_token(i) for i in range(tokenizer.get_vocab_size())]
 
     def encode_whole(self, text: str) -> np.ndarray:
         return np.array(self.tokenizer.encode(text, add_special_tokens=False).ids, np.uint32)
 
+    def decode(self, ids: np.ndarray) -> str:
+        """The text that ids decode to, special tokens included."""
+        if self.tokens is None or None in self.tokens:
+            return self.tokenizer.decode(ids.tolist(), skip_special_tokens=False)
+        return " ".join(map(self.tokens.__getitem__, ids.tolist()))
+
     def encode(self, text: str | None) -> np.ndarray:
         text = text or ""
         if ODD_SPACE.search(text) or any(s in text for s in self.specials):
