@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from oracle import _rows, data_dir
 from sensorlake.functions.descriptions import descriptions, read_described
-from sensorlake.plans import aoi_jobs, catalog_jobs, interval_jobs, response_jobs, result_store, signal_jobs, withdrawal
+from sensorlake.plans import aoi_jobs, catalog_jobs, interval_jobs, response_jobs, result_store, sharing, signal_jobs, withdrawal
 from sensorlake.schemas import AOI_METRICS
 from sensorlake.sources.annotated_csv import open_file
 from sensorlake.sources.tables import StudyTables
@@ -109,6 +109,20 @@ def test_results_are_stored_with_units_and_replaced_as_a_whole(spark, scratch):
         result_store.check_columns(spark.range(1), {})
 
 
+def test_a_shared_copy_joins_like_the_original_and_tells_nobody(spark, scratch):
+    tables = StudyTables(spark, data_dir("odd"))
+    sharing.study_share_copy(spark, tables, scratch).collect()
+    copy = {name: spark.read.parquet(f"{scratch}/{name}.parquet") for name in ("respondents", "sensors", "samples", "annotations")}
+
+    def matches(sensors, samples):
+        return _rows(map(tuple, sensors.join(samples, ["sensor_id", "respondent_id"]).groupBy("name").count().collect()))
+
+    assert matches(copy["sensors"], copy["samples"]) == matches(tables.sensors, tables.samples)
+    assert not {"label", "recording_start", "data_path", "settings", "arrived_at"} & {c for t in copy.values() for c in t.columns}
+    assert {k for r in copy["respondents"].collect() for k in r.variables or {}} <= {"Group"}
+    assert "text" not in copy["annotations"].schema["fragments"].dataType.elementType.names
+
+
 def test_unknown_ids_fail_or_warn(spark):
     base = data_dir("sf0.001")
     study = catalog_jobs.study_list(spark, base).first().study_id
