@@ -9,6 +9,7 @@ from __future__ import annotations
 
 import functools
 import re
+from array import array
 from collections.abc import Callable
 
 import numpy as np
@@ -26,21 +27,22 @@ CACHE_CHARS = 64
 class UnitEncoder:
     """Encodes whole texts to ids with a bounded cache of units; equal to encoding each text in one go."""
 
-    def __init__(self, tokenizer: Tokenizer, encode_unit: Callable[[str], np.ndarray] | None = None) -> None:
+    def __init__(self, tokenizer: Tokenizer, encode_unit: Callable[[str], np.ndarray | array] | None = None) -> None:
         self.tokenizer = tokenizer
         self.specials = [t.content for t in tokenizer.get_added_tokens_decoder().values()]
         self.encode_unit = encode_unit or self.encode_whole
         self.cache: dict[str, bytes] = {}
         self.cache_units = CACHE_UNITS
         # Without a decoder of its own, a tokenizer decodes ids to their tokens with spaces between.
-        self.tokens = None if tokenizer.decoder else [tokenizer.id_to_token(i) for i in range(tokenizer.get_vocab_size())]
+        tokens = [tokenizer.id_to_token(i) for i in range(tokenizer.get_vocab_size())]
+        self.tokens = None if tokenizer.decoder or None in tokens else tokens
 
     def encode_whole(self, text: str) -> np.ndarray:
         return np.array(self.tokenizer.encode(text, add_special_tokens=False).ids, np.uint32)
 
     def decode(self, ids: np.ndarray) -> str:
         """The text that ids decode to, special tokens included."""
-        if self.tokens is None or None in self.tokens:
+        if self.tokens is None:
             return self.tokenizer.decode(ids.tolist(), skip_special_tokens=False)
         return " ".join(map(self.tokens.__getitem__, ids.tolist()))
 
@@ -84,13 +86,13 @@ class WordEncoder(UnitEncoder):
         text = normalizer.normalize_str(text) if normalizer else text
         return [p for p, _ in splitter.pre_tokenize_str(text)] if splitter else [text]
 
-    def encode_word(self, unit: str) -> np.ndarray:
+    def encode_word(self, unit: str) -> np.ndarray | array:
         plain = self.splits_words and self.PLAIN.fullmatch(unit)
         if not plain:
             return self.encode_whole(unit)
         word, marks = plain.groups()
         merged = self.merge(word.translate(self.written))
-        return np.array([t.id for t in (merged + self.merge(marks) if marks else merged)], np.uint32)
+        return array("I", [t.id for t in (merged + self.merge(marks) if marks else merged)])
 
 
 @functools.lru_cache(maxsize=2)
