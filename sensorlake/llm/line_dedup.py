@@ -4,8 +4,8 @@ Near-equal lines are found by a segment-partition join: a line is cut into one
 segment more than the edits allowed, so two lines within that distance share a
 segment unchanged.  Longer lines are allowed more edits.  Segments are indexed by
 line length and position; a line looks up its own substrings at the few positions
-where a shared segment can stand.  What meets is verified with a banded edit
-distance.
+where a shared segment can stand.  Lines that meet are told apart by how often
+common characters occur in them, and what is left by a banded edit distance.
 """
 
 from __future__ import annotations
@@ -13,17 +13,19 @@ from __future__ import annotations
 from collections.abc import Callable, Sequence
 from functools import reduce
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from sensorlake.llm import simhash
 from sensorlake.operators import joins
 
-# Edits allowed between two lines, by the length from which the shorter one is allowed them (multiples of LENGTH_STEP).
+# Edits allowed between two lines, by the length from which the shorter one is allowed them.
 Edits = Sequence[tuple[int, int]]
 MAX_EDITS: Edits = ((0, 2), (40, 3), (256, 4), (1024, 6))
-# Lines are indexed by their length in steps of so many characters; no line is allowed more edits than that.
+# The narrowest class of lengths that lines are indexed under; no line is allowed more edits than that.
 LENGTH_STEP = 8
+# Characters that are counted to tell lines apart before their edit distance is worked out.
+COUNTED = "etaoinsrhldcumfpgwybvk 012345679"
 # Shorter lines are compared exactly only: a few edits can make another statement of them.
 MIN_CHARS = 30
 # Lines shorter than that count from three words on, or six characters of a script that doesn't separate words by spaces.
@@ -48,22 +50,31 @@ def lines(docs: DataFrame, min_chars: int = MIN_CHARS) -> DataFrame:
         "line_id", F.struct(F.xxhash64("line").alias("a"), F.xxhash64(F.lit(1), "line").alias("b")))
 
 
-def segments(edits: int, low: Column, shifted: bool) -> list[Column]:
-    """Keys of the ``edits + 1`` segments of a line that is indexed under the length ``low``.
+def length_class(n: Column) -> Column:
+    """The least length of the class under which lines of ``n`` characters are indexed.
+
+    Classes are ``LENGTH_STEP`` wide and, from eight times that, a quarter to an
+    eighth of the length, so few lines have to look into a second class.
+    """
+    return n - n % F.greatest(F.lit(LENGTH_STEP), F.call_function("shiftleft", F.lit(1), F.length(F.bin(n)) - 3))
+
+
+def segments(edits: int, moved: bool | None = None) -> Column:
+    """Where to look for the ``edits + 1`` segments of a line: their numbers, places and shifts.
 
     One half of the segments is counted from the start of the line and the other
-    from its end, so they don't depend on its exact length.  With ``shifted``
-    they are also taken at the places to which edits can have moved them: among
-    too few edits to touch every segment, one stays whole with no more edits
-    between it and its end of the line than there are segments.
+    from its end, so they don't depend on its exact length.  Edits can have
+    moved a segment: among too few edits to touch every segment, one stays whole
+    with no more edits between it and its end of the line than there are
+    segments.  ``moved`` picks the moved places only, or the unmoved ones.
     """
-    size, from_start, found = F.floor(low / (edits + 1)).cast("int"), edits // 2 + 1, []
-    for i in range(edits + 1):
-        before = i if i < from_start else i - from_start
-        start = size * before + 1 if i < from_start else F.col("n") - size * (before + 1) + 1
-        for shift in range(-before, before + 1) if shifted else [0]:
-            found.append(F.xxhash64(low, F.lit(i), F.substring("line", start + shift, size)))
-    return found
+    from_start, found = edits // 2 + 1, []
+    for number in range(edits + 1):
+        before, from_end = (number, False) if number < from_start else (number - from_start, True)
+        found += [F.struct(F.lit(number).alias("number"), F.lit(before).alias("before"), F.lit(from_end).alias("from_end"),
+                           F.lit(shift).alias("shift"))
+                  for shift in range(-before, before + 1) if moved is None or moved == (shift != 0)]
+    return F.array(*found).cast("array<struct<number: int, before: int, from_end: boolean, shift: int>>")
 
 
 def by_length(edits: Edits, low: Column, value: Callable[[int], Column]) -> Column:
@@ -72,38 +83,68 @@ def by_length(edits: Edits, low: Column, value: Callable[[int], Column]) -> Colu
     return reduce(lambda rest, e: F.when(low >= e[0], value(e[1])).otherwise(rest), longer, value(first[1]))
 
 
+def letter_counts(line: str) -> list[Column]:
+    """``letters`` and ``more_letters``: how often common characters occur, in a code that shows how far two lines differ.
+
+    Each count takes four bits of a ring of eight codes in which neighbours
+    differ by one bit.  An edit changes at most two counts by one, so lines
+    within ``e`` edits differ in at most ``2 * e`` bits.
+    """
+    ring = F.array(*[F.lit(code).cast("long") for code in (0b0000, 0b0001, 0b0011, 0b0111, 0b1111, 0b1110, 0b1100, 0b1000)])
+
+    def packed(characters: str) -> Column:
+        counts = [F.length(line) - F.length(F.replace(F.col(line), F.lit(c), F.lit(""))) for c in characters]
+        return reduce(lambda bits, count: F.shiftleft(bits, 4).bitwiseOR(F.get(ring, count % 8)), counts, F.lit(0).cast("long"))
+
+    return [packed(COUNTED[:16]).alias("letters"), packed(COUNTED[16:]).alias("more_letters")]
+
+
 def near_lines(found: DataFrame, edits: Edits | int = MAX_EDITS) -> DataFrame:
     """Pairs ``(line_id, near_id)`` of different lines at most ``edits`` apart, each pair once in either order.
 
     A single number of ``edits`` holds for lines of every length.
     """
     levels = ((0, edits),) if isinstance(edits, int) else edits
-    if max(e for _, e in levels) > LENGTH_STEP or any(start % LENGTH_STEP for start, _ in levels):
-        raise ValueError(f"at most {LENGTH_STEP} edits, from lengths that are multiples of {LENGTH_STEP}")
-    n = F.col("n")
-    low = n - n % LENGTH_STEP
-    lower = low - LENGTH_STEP
-
-    def probes(at: Column) -> Column:
-        return by_length(levels, at, lambda e: F.array(*segments(e, at, True)))
-
-    # A line also looks among those indexed under the next lower length if they can be close enough.
-    reaches = (lower >= 0) & (n - by_length(levels, lower, F.lit) < low)
-    distinct = joins.materialize(found.groupBy(F.col("line_id.a").alias("id")).agg(
-        F.first("n").alias("n"),
-        F.first(by_length(levels, low, lambda e: F.array(*segments(e, low, False)))).alias("own"),
-        F.first(F.when(reaches, F.concat(probes(low), probes(lower))).otherwise(probes(low))).alias("probes")))
-    index = distinct.select("id", "n", F.explode("own").alias("key"))
-    others = distinct.select(F.col("id").alias("near"), F.col("n").alias("near_n"), F.explode("probes").alias("key"))
-    in_order = (F.col("near_n") > n) | ((F.col("near_n") == n) & (F.col("near") > F.col("id")))
-    met = joins.small_side(index.join(others, "key").filter(
-        in_order & (F.col("near_n") - n <= by_length(levels, low, F.lit))).select("id", "near").distinct())
-    wanted = joins.small_side(met.select("id").union(met.select("near")).distinct())
+    if max(e for _, e in levels) > LENGTH_STEP or any(start % max(LENGTH_STEP, 1 << max(0, start.bit_length() - 3)) for start, _ in levels):
+        raise ValueError(f"at most {LENGTH_STEP} edits, from lengths at which a class of lengths starts")
+    n, low, lower = F.col("n"), F.col("low"), F.col("lower")
+
+    def keys(at: Column, moved: bool | None = None) -> Column:
+        size = F.floor(at / (by_length(levels, at, F.lit) + 1)).cast("int")
+
+        def key(segment: Column) -> Column:
+            start = F.when(segment["from_end"], n - size * (segment["before"] + 1)).otherwise(size * segment["before"])
+            return F.xxhash64(at, segment["number"], F.substring("chars", (start + segment["shift"]) * 4 + 1, size * 4))
+
+        return F.transform(by_length(levels, at, lambda e: segments(e, moved)), key)
+
+    # Four bytes a character, so that a segment is cut out without walking through the line.
+    each = found.select(F.col("line_id.a").alias("id"), "n", F.encode("line", "UTF-32").alias("chars"), length_class(n).alias("low"))
+    each = each.withColumn("lower", length_class(F.greatest(low - 1, F.lit(0))))
+    # A line also looks among those of the next lower class if they can be close enough.
+    reaches = (low > 0) & (n - by_length(levels, lower, F.lit) < low)
+    each = each.select("id", "n", keys(low, False).alias("own"), F.when(reaches, F.concat(keys(low, True), keys(lower))).otherwise(
+        keys(low, True)).alias("moved"))
+    distinct = each.groupBy("id").agg(F.first("n").alias("n"), F.first("own").alias("own"), F.first("moved").alias("moved"))
+    places = distinct.select("id", "n", F.posexplode(F.concat("own", "moved")).alias("at", "key"), F.size("own").alias("n_own")).select(
+        "key", "id", "n", (F.col("at") < F.col("n_own")).alias("own"))
+    # Most segments stand in one line only and go no further.
+    same_key = Window.partitionBy("key")
+    shared = joins.materialize(places.withColumn("first", F.min("id").over(same_key)).withColumn("last", F.max("id").over(same_key)).withColumn(
+        "indexed", F.max("own").over(same_key)).filter("first <> last and indexed").select("key", "id", "n", "own"))
+    wanted = joins.small_side(shared.select("id").distinct())
     texts = joins.materialize(found.withColumn("id", F.col("line_id.a")).join(wanted, "id", "left_semi").groupBy("id", "line_id").agg(
-        F.first("line").alias("line"), F.first("n").alias("n")))
+        F.first("line").alias("line")))
+    marked = joins.materialize(shared.join(texts.select("id", *letter_counts("line")), "id"))
+    others = marked.select("key", *[F.col(c).alias(f"near_{c}") for c in ("id", "n", "letters", "more_letters")])
+    allowed = by_length(levels, length_class(n), F.lit)
+    in_order = (F.col("near_n") > n) | ((F.col("near_n") == n) & (F.col("near_id") > F.col("id")))
+    differing = sum(F.bit_count(F.col(c).bitwiseXOR(F.col(f"near_{c}"))) for c in ("letters", "more_letters"))
+    met = marked.filter("own").join(others, "key").filter(
+        in_order & (F.col("near_n") - n <= allowed) & (differing <= 2 * allowed)).select("id", F.col("near_id").alias("near"), "n").distinct()
     both = met.join(texts, "id").join(texts.select(
         F.col("id").alias("near"), F.col("line_id").alias("near_id"), F.col("line").alias("near_line")), "near")
-    return both.filter(F.call_function("levenshtein", "line", "near_line", by_length(levels, low, F.lit)) >= 0).select("line_id", "near_id")
+    return both.filter(F.call_function("levenshtein", "line", "near_line", allowed) >= 0).select("line_id", "near_id")
 
 
 def repeats(docs: DataFrame, edits: Edits | int = MAX_EDITS, min_chars: int = MIN_CHARS, copy_share: float = COPY_SHARE) -> DataFrame:
