@@ -87,8 +87,9 @@ def letter_counts(line: str) -> list[Column]:
     """``letters`` and ``more_letters``: how often common characters occur, in a code that shows how far two lines differ.
 
     Each count takes four bits of a ring of eight codes in which neighbours
-    differ by one bit.  An edit changes at most two counts by one, so lines
-    within ``e`` edits differ in at most ``2 * e`` bits.
+    differ by one bit.  A replaced character changes two counts by one, an added
+    one a single count, so lines within ``e`` edits whose lengths differ by ``d``
+    differ in at most ``2 * e - d`` bits.
     """
     ring = F.array(*[F.lit(code).cast("long") for code in (0b0000, 0b0001, 0b0011, 0b0111, 0b1111, 0b1110, 0b1100, 0b1000)])
 
@@ -135,16 +136,18 @@ def near_lines(found: DataFrame, edits: Edits | int = MAX_EDITS) -> DataFrame:
     wanted = joins.small_side(shared.select("id").distinct())
     texts = joins.materialize(found.withColumn("id", F.col("line_id.a")).join(wanted, "id", "left_semi").groupBy("id", "line_id").agg(
         F.first("line").alias("line")))
-    marked = joins.materialize(shared.join(texts.select("id", *letter_counts("line")), "id"))
+    marked = joins.materialize(shared.join(texts.select("id", *letter_counts("line")), "id").withColumn(
+        "allowed", by_length(levels, length_class(n), F.lit)))
     others = marked.select("key", *[F.col(c).alias(f"near_{c}") for c in ("id", "n", "letters", "more_letters")])
-    allowed = by_length(levels, length_class(n), F.lit)
-    in_order = (F.col("near_n") > n) | ((F.col("near_n") == n) & (F.col("near_id") > F.col("id")))
+    # Lines also have to agree on a length in reach, which deals the many variants of one line to different keys.
+    index = marked.filter("own").withColumn("near_n", F.explode(F.sequence("n", F.col("n") + F.col("allowed"))))
+    in_order = (F.col("near_n") > n) | (F.col("near_id") > F.col("id"))
     differing = sum(F.bit_count(F.col(c).bitwiseXOR(F.col(f"near_{c}"))) for c in ("letters", "more_letters"))
-    met = marked.filter("own").join(others, "key").filter(
-        in_order & (F.col("near_n") - n <= allowed) & (differing <= 2 * allowed)).select("id", F.col("near_id").alias("near"), "n").distinct()
+    met = index.join(others, ["key", "near_n"]).filter(in_order & (differing <= 2 * F.col("allowed") + n - F.col("near_n"))).select(
+        "id", F.col("near_id").alias("near"), "allowed").distinct()
     both = met.join(texts, "id").join(texts.select(
         F.col("id").alias("near"), F.col("line_id").alias("near_id"), F.col("line").alias("near_line")), "near")
-    return both.filter(F.call_function("levenshtein", "line", "near_line", allowed) >= 0).select("line_id", "near_id")
+    return both.filter(F.call_function("levenshtein", "line", "near_line", F.col("allowed")) >= 0).select("line_id", "near_id")
 
 
 def repeats(docs: DataFrame, edits: Edits | int = MAX_EDITS, min_chars: int = MIN_CHARS, copy_share: float = COPY_SHARE) -> DataFrame:
