@@ -19,6 +19,7 @@ from sensorlake.functions.values import clean_missing, is_valid_measurement
 from sensorlake.operators import joins, ordered, quantiles, ranges
 from sensorlake.operators.joins import materialize
 from sensorlake.schemas import CHANNELS, SIGNAL_COLUMNS
+from sensorlake.session import shuffle_width
 
 ROW_KEY = ["sensor_id", "row_no"]
 
@@ -30,9 +31,11 @@ def distinct_samples(samples: DataFrame) -> DataFrame:
     sensor is, and already as the clock join on the same key needs it.  Only the
     key and the text columns are compared, so a job reads and shuffles no
     channel that it doesn't use, and the rest fits a hash aggregate with no sort.
+    The partition count is fixed: repeating ids and steady clocks compress so well
+    that merged partitions would hold millions of rows each.
     """
     texts = [c for c, kind in samples.dtypes if kind == "string" and c not in ROW_KEY]
-    return samples.repartition(*ROW_KEY).dropDuplicates([*ROW_KEY, *texts])
+    return samples.repartition(shuffle_width(samples.sparkSession), *ROW_KEY).dropDuplicates([*ROW_KEY, *texts])
 
 
 def clock_status(samples_distinct: DataFrame, clocks_distinct: DataFrame) -> DataFrame:
@@ -80,7 +83,7 @@ def ingest_rows(
     # Rows without a key belong to no sensor.
     keyed = F.col("sensor_id").isNotNull() & F.col("row_no").isNotNull()
     s = distinct_samples(samples.filter(keyed))
-    c = clock_corrections.filter(keyed).repartition(*ROW_KEY).distinct()
+    c = clock_corrections.filter(keyed).repartition(shuffle_width(samples.sparkSession), *ROW_KEY).distinct()
     # Only sensors with a companion clock are counted, so the keys of all others are shuffled once, above.
     clocked = joins.small_side(clock_corrections.filter(keyed).select("sensor_id").distinct(), broadcast_rows)
     keys = samples.filter(keyed).select(*ROW_KEY, "study_id", "respondent_id").join(clocked, "sensor_id", "left_semi")

@@ -16,6 +16,7 @@ from sensorlake.functions.values import decode_gender, plain_number_string
 from sensorlake.operators import aoi, catalog, intervals, ordered, ranges, signals
 from sensorlake.plans import signal_jobs
 from sensorlake.schemas import TABLES
+from sensorlake.session import shuffle_width
 
 
 def _area(spark, pts, width=1.0, height=1.0):
@@ -303,3 +304,11 @@ def test_rejected_sensor_rows_carry_their_respondent(spark):
     assert sorted((r.sensor_id, r.row_no, r.ts_ms) for r in signals.clean_rows(rows).collect()) == [
         ("a", 0, 10.0), ("a", 1, 11.0)
     ]
+
+
+def test_samples_are_deduplicated_in_small_tasks(spark):
+    samples = spark.range(1000).selectExpr("string(id % 2) as sensor_id", "id % 500 as row_no", "0.5D as ts_ms")
+    rows = signals.distinct_samples(samples)
+    assert rows.count() == 500
+    # Merged by their compressed bytes, all of these rows would be one task's.
+    assert rows.rdd.getNumPartitions() == shuffle_width(spark) > 1
