@@ -17,6 +17,7 @@ from sensorlake.operators import aoi, catalog, intervals, ordered, ranges, signa
 from sensorlake.plans import signal_jobs
 from sensorlake.schemas import TABLES
 from sensorlake.session import shuffle_width
+from sensorlake.sinks.tables import write_partitioned
 
 
 def _area(spark, pts, width=1.0, height=1.0):
@@ -312,3 +313,9 @@ def test_samples_are_deduplicated_in_small_tasks(spark):
     assert rows.count() == 500
     # Merged by their compressed bytes, all of these rows would be one task's.
     assert rows.rdd.getNumPartitions() == shuffle_width(spark) > 1
+
+
+def test_small_targets_are_written_by_many_tasks(spark, scratch):
+    write_partitioned(spark.range(40).withColumn("target", F.col("id").cast("string")), scratch, ["target"])
+    files = [r.f for r in spark.read.parquet(scratch).select(F.col("_metadata.file_name").alias("f")).collect()]
+    assert len(files) == 40 and len({f.split("-")[1] for f in files}) > 10
