@@ -2,12 +2,11 @@
 
 Both jobs follow one pattern inside ``foreachBatch``:
 
-1. **Land** the micro-batch in a landing table partitioned by its target keys
-   and the batch id, with dynamic partition overwrite.  A batch replayed after
-   a restart overwrites exactly its own landing partitions, so landing is
-   idempotent and nothing is lost or doubled.
+1. **Land** the micro-batch in its own folder of a landing table, with dynamic
+   partition overwrite.  A batch replayed after a restart overwrites exactly
+   its own folder, so landing is idempotent and nothing is lost or doubled.
 2. **Recompute** the batch job for the targets the micro-batch touched, from
-   all landed rows of those targets (partition-pruned), and overwrite their
+   all landed rows of those targets, and overwrite their
    output partitions.  Repeats across batches, late rows and results that
    change when more rows arrive (a slide start that finds its end, a clock
    companion whose length now differs) all come out as in the batch job.
@@ -25,17 +24,17 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
+from sensorlake.operators import joins
 from sensorlake.sinks.tables import write_partitioned
 
 
 def touched_rows(landed: DataFrame, touched: DataFrame, keys: Sequence[str]) -> DataFrame:
     """Rows of ``landed`` whose ``keys`` equal (null-safely) those of a row of ``touched``.
 
-    A semi join on the landing table's partition columns: the targets of one
-    micro-batch stay distributed, however many there are, and Spark can prune
-    the landing partitions of untouched targets.
+    The targets are broadcast if a count allows it, so that the landed rows
+    aren't shuffled to be filtered.
     """
-    t = touched.select(*[F.col(k).alias(f"__t_{k}") for k in keys]).distinct()
+    t = joins.small_side(touched.select(*[F.col(k).alias(f"__t_{k}") for k in keys]).distinct())
     cond = None
     for k in keys:
         term = F.col(k).eqNullSafe(F.col(f"__t_{k}"))
@@ -67,7 +66,7 @@ def run_incremental(
     def each(batch: DataFrame, batch_id: int) -> None:
         spark = batch.sparkSession
         tagged = batch.withColumn("batch_id", F.lit(int(batch_id)))
-        write_partitioned(tagged, landing, [*land_keys, "batch_id"], overwrite=True, spread=spread)
+        write_partitioned(tagged, landing, ["batch_id"], cluster_cols=land_keys, spread=[*land_keys, *spread])
         everything = spark.read.schema(landing_schema).parquet(landing)
         touched = everything.filter(F.col("batch_id") == F.lit(int(batch_id))).select(*land_keys)
         if touched.isEmpty():

@@ -47,8 +47,7 @@ def marker_intervals_stream(
 ) -> StreamingQuery:
     """Stimulus intervals from slide-event marker files arriving in any order and batches.
 
-    Landing is partitioned by ``sensor_id``; a start whose end arrives later
-    is rewritten when its sensor is recomputed.  ``<root>/table`` ends equal to
+    A start whose end arrives later is rewritten when its sensor is recomputed.  ``<root>/table`` ends equal to
     the batch ``stimulus_intervals`` result.
     """
     src = spark.readStream.schema(TABLES["markers"]).option("maxFilesPerTrigger", files_per_batch).parquet(source_dir)

@@ -18,6 +18,7 @@ from sensorlake.plans import signal_jobs
 from sensorlake.schemas import TABLES
 from sensorlake.session import shuffle_width
 from sensorlake.sinks.tables import write_partitioned
+from sensorlake.streaming.incremental import run_incremental
 
 
 def _area(spark, pts, width=1.0, height=1.0):
@@ -319,3 +320,14 @@ def test_small_targets_are_written_by_many_tasks(spark, scratch):
     write_partitioned(spark.range(40).withColumn("target", F.col("id").cast("string")), scratch, ["target"])
     files = [r.f for r in spark.read.parquet(scratch).select(F.col("_metadata.file_name").alias("f")).collect()]
     assert len(files) == 40 and len({f.split("-")[1] for f in files}) > 10
+
+
+def test_a_stream_lands_each_batch_in_one_folder(spark, scratch):
+    for start in (0, 20):
+        spark.range(start, start + 40, 1, 1).selectExpr("id % 30 as target", "id").write.mode("append").parquet(f"{scratch}/in")
+    source = spark.readStream.schema("target long, id long").option("maxFilesPerTrigger", 1).parquet(f"{scratch}/in")
+    run_incremental(source, f"{scratch}/landing", f"{scratch}/out", f"{scratch}/checkpoint", ["target"], ["target"],
+                    "target long, id long, batch_id long", lambda landed: landed.distinct()).awaitTermination()
+    assert sorted(r.id for r in spark.read.parquet(f"{scratch}/out").select("id").collect()) == list(range(60))
+    paths = spark.read.parquet(f"{scratch}/landing").select("_metadata.file_path").distinct().collect()
+    assert {r.file_path.split("/landing/")[1].split("/")[0] for r in paths} == {"batch_id=0", "batch_id=1"}
