@@ -12,6 +12,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from sensorlake.session import wide_folders
+
 STATE_FILE_SCHEMA = (
     "Timestamp double, IsActiveAOI long, IsGazeInAOI long, IsMouseInAOI long, IsMouseDown long, result_id long"
 )
@@ -19,7 +21,8 @@ STATE_FILE_SCHEMA = (
 
 def read_state_files(spark: SparkSession, root: str, logs: DataFrame) -> DataFrame:
     """State rows on the recording clock: ``Timestamp + start_media_offset`` of the log (from ``logs``)."""
-    raw = spark.read.schema(STATE_FILE_SCHEMA).parquet(root)
+    with wide_folders(spark):
+        raw = spark.read.schema(STATE_FILE_SCHEMA).parquet(root)
     rows = raw.select(
         "result_id",
         F.col("_metadata.row_index").alias("row_no"),

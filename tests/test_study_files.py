@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 from oracle import _rows
 from sensorlake.functions.descriptions import describe, read_described
 from sensorlake.plans import import_jobs
+from sensorlake.session import shuffle_width
 from sensorlake.sinks.annotated_csv import write_annotated_csv
 from sensorlake.sinks.tables import write_derived
 from sensorlake.sources import study_files
@@ -56,6 +57,19 @@ def test_sensor_lists_in_both_layouts(spark, tmp_path):
     assert [(r.respondent_id, r.layout) for r in rows if r.broken] == [("3", None)]
 
 
+def test_many_folders_are_listed_by_few_tasks(spark, tmp_path):
+    count = shuffle_width(spark) + 50
+    for i in range(count):
+        os.makedirs(tmp_path / f"result_id={i}")
+        (tmp_path / f"result_id={i}" / "a.txt").write_text("dwell_count\n1\n")
+    spark.sparkContext.setJobGroup("listing", "listing")
+    files = list_files(spark, str(tmp_path))
+    tracker = spark.sparkContext.statusTracker()
+    stages = [s for j in tracker.getJobIdsForGroup("listing") for s in tracker.getJobInfo(j).stageIds]
+    assert [tracker.getStageInfo(s).numTasks for s in stages] == [shuffle_width(spark)]
+    assert files.count() == study_files.whole_files(spark, str(tmp_path)).count() == count
+
+
 def test_signal_files_keep_every_channel(spark, tmp_path):
     put(f"{tmp_path}/sensor_id=1/x.parquet", {"Timestamp": [1.0, float("nan")], "gaze_x": [2.0, None]})
     put(f"{tmp_path}/sensor_id=01/x.parquet", {"heart_rate": [60.0], "own": [4.0], "Timestamp": [3.0]})
