@@ -24,18 +24,20 @@ from sensorlake.session import shuffle_width
 ROW_KEY = ["sensor_id", "row_no"]
 
 
-def distinct_samples(samples: DataFrame) -> DataFrame:
+def distinct_samples(samples: DataFrame, partitions: int | None = None) -> DataFrame:
     """Samples with verbatim repeats removed (rows equal in ``sensor_id, row_no`` are copies).
 
     Hash-partitioned on ``(sensor_id, row_no)``: spread evenly however large one
     sensor is, and already as the clock join on the same key needs it.  Only the
     key and the text columns are compared, so a job reads and shuffles no
     channel that it doesn't use, and the rest fits a hash aggregate with no sort.
-    The partition count is fixed: repeating ids and steady clocks compress so well
-    that merged partitions would hold millions of rows each.
+    The partition count follows the rows, which are counted unless ``partitions`` is
+    given: repeating ids and steady clocks compress so well that partitions merged
+    by their bytes would hold millions of rows each.
     """
     texts = [c for c, kind in samples.dtypes if kind == "string" and c not in ROW_KEY]
-    return samples.repartition(shuffle_width(samples.sparkSession), *ROW_KEY).dropDuplicates([*ROW_KEY, *texts])
+    n = partitions or shuffle_width(samples.sparkSession, samples.count())
+    return samples.repartition(n, *ROW_KEY).dropDuplicates([*ROW_KEY, *texts])
 
 
 def clock_status(samples_distinct: DataFrame, clocks_distinct: DataFrame) -> DataFrame:
@@ -82,14 +84,15 @@ def ingest_rows(
     """
     # Rows without a key belong to no sensor.
     keyed = F.col("sensor_id").isNotNull() & F.col("row_no").isNotNull()
-    s = distinct_samples(samples.filter(keyed))
-    c = clock_corrections.filter(keyed).repartition(shuffle_width(samples.sparkSession), *ROW_KEY).distinct()
+    partitions = shuffle_width(samples.sparkSession, samples.count())
+    s = distinct_samples(samples.filter(keyed), partitions)
+    c = clock_corrections.filter(keyed).repartition(partitions, *ROW_KEY).distinct()
     # Only sensors with a companion clock are counted, so the keys of all others are shuffled once, above.
     clocked = joins.small_side(clock_corrections.filter(keyed).select("sensor_id").distinct(), broadcast_rows)
     keys = samples.filter(keyed).select(*ROW_KEY, "study_id", "respondent_id").join(clocked, "sensor_id", "left_semi")
     # The result has a row per clocked sensor.  Joining it by shuffle would move every sample by sensor, and one
     # sensor may hold a third of them, so it is broadcast where the count allows.
-    status = joins.materialize(clock_status(distinct_samples(keys), c))
+    status = joins.materialize(clock_status(distinct_samples(keys, partitions), c))
     flags = status.select("sensor_id", "mismatch")
     if status.count() <= broadcast_rows:
         flags = F.broadcast(flags)

@@ -16,7 +16,7 @@ from sensorlake.functions.values import decode_gender, plain_number_string
 from sensorlake.operators import aoi, catalog, intervals, ordered, ranges, signals
 from sensorlake.plans import signal_jobs
 from sensorlake.schemas import TABLES
-from sensorlake.session import shuffle_width
+from sensorlake.session import TASK_ROWS, shuffle_width
 from sensorlake.sinks.tables import write_partitioned
 from sensorlake.streaming.incremental import run_incremental
 
@@ -316,6 +316,17 @@ def test_samples_are_deduplicated_in_small_tasks(spark):
     assert rows.rdd.getNumPartitions() == shuffle_width(spark) > 1
 
 
+def test_partitions_follow_the_rows_of_a_shuffle(spark):
+    assert shuffle_width(spark, 1000) == shuffle_width(spark)
+    assert shuffle_width(spark, 1000 * TASK_ROWS + 1) == 1001
+
+
+def test_positions_are_found_in_small_tasks(spark):
+    rows = spark.range(1000).selectExpr("id % 100 as sensor", "id as row_no", "id as v")
+    for out in (ordered.ordinal(rows, ["sensor"], "row_no", "k"), ordered.previous_value(rows, ["sensor"], "row_no", "v", "k")):
+        assert out.rdd.getNumPartitions() == shuffle_width(spark) > 1
+
+
 def test_small_targets_are_written_by_many_tasks(spark, scratch):
     write_partitioned(spark.range(40).withColumn("target", F.col("id").cast("string")), scratch, ["target"])
     files = [r.f for r in spark.read.parquet(scratch).select(F.col("_metadata.file_name").alias("f")).collect()]
