@@ -19,7 +19,7 @@ from sensorlake.session import fresh_dir
 from sensorlake.sinks.annotated_csv import write_annotated_csv
 from sensorlake.sinks.tables import row_chunk, write_derived, write_partitioned
 from sensorlake.sources.annotated_csv import list_targets, read_annotated_csv
-from sensorlake.sources.tables import StudyTables, study_tables
+from sensorlake.sources.tables import StudyTables, read_stored, study_tables
 
 SIGNAL_SCHEMA = "sensor_id string, row_no bigint, study_id string, respondent_id string, ts_ms double, " \
     "source_ts_ms double, " + ", ".join(f"{c} double" for c in CHANNELS) + ", arrived_at timestamp_ntz"
@@ -72,12 +72,12 @@ def signal_ingest(spark: SparkSession, base: str, out: str | None = None) -> Dat
 
 def read_signal_table(spark: SparkSession, path: str) -> DataFrame:
     """The clean rows of a signal table written by ``signal_ingest`` or the ingest stream."""
-    return signals.clean_rows(spark.read.schema(SIGNAL_TABLE_SCHEMA).parquet(path))
+    return signals.clean_rows(read_stored(spark, path, SIGNAL_TABLE_SCHEMA))
 
 
 def read_quarantine(spark: SparkSession, path: str) -> DataFrame:
     """The quarantined rows of a signal table written by ``signal_ingest`` or the ingest stream."""
-    return signals.quarantined_rows(spark.read.schema(SIGNAL_TABLE_SCHEMA).parquet(path))
+    return signals.quarantined_rows(read_stored(spark, path, SIGNAL_TABLE_SCHEMA))
 
 
 def signal_project(spark: SparkSession, base: str,
@@ -193,7 +193,7 @@ def skin_temperature_flow(spark: SparkSession, base: str, gain: float = 1.0, exa
     with_rows = joins.small_side(rows.select(*people).distinct())
     t.respondents.select(*people).join(with_rows, people, "left_anti").write.mode("overwrite").parquet(f"{out}/rejected")
     write_derived(rows, f"{out}/table", flow, cluster_cols=["sensor_id", "row_no"], spread=["sensor_id", row_chunk()])
-    stored = spark.read.schema(DERIVED_SCHEMA).parquet(f"{out}/table").filter(F.col("flow") == flow).join(
+    stored = read_stored(spark, f"{out}/table", DERIVED_SCHEMA).filter(F.col("flow") == flow).join(
         with_rows, people, "left_semi")
     write_annotated_csv(
         stored, f"{out}/csv", people, ["ts_ms", "temp_f", "temp_c"], ["row_no"],
@@ -244,7 +244,7 @@ def derived_signal_overwrite(spark: SparkSession, base: str, out: str | None = N
             rows = rows.filter(F.col("study_id") == F.lit(study))
         write_derived(rows.withColumn("run", F.lit(run)), path, flow, overwrite=overwrite, run_id=str(number),
                       cluster_cols=["sensor_id", "row_no"], spread=["sensor_id", row_chunk()])
-    stored = spark.read.schema(DERIVED_SCHEMA + ", run int").parquet(path)
+    stored = read_stored(spark, path, DERIVED_SCHEMA + ", run int")
     return stored.select("flow", "run", "study_id", "respondent_id", "sensor_id", "row_no", "ts_ms", "temp_f", "temp_c")
 
 
@@ -338,7 +338,7 @@ def stimulus_pupil_metrics_write(spark: SparkSession, base: str, out: str | None
     write_derived(rows, f"{out}/table", flow, cluster_cols=["seq"])
     schema = ("study_id string, respondent_id string, seq bigint, stimulus_id string, ts_ms double, n_samples bigint, "
               "mean_pupil_left double, mean_pupil_right double, flow string")
-    stored = spark.read.schema(schema).parquet(f"{out}/table").filter(F.col("flow") == flow)
+    stored = read_stored(spark, f"{out}/table", schema).filter(F.col("flow") == flow)
     write_annotated_csv(
         stored, f"{out}/csv", ["study_id", "respondent_id"],
         ["stimulus_id", "ts_ms", "n_samples", "mean_pupil_left", "mean_pupil_right"], ["ts_ms", "stimulus_id"],

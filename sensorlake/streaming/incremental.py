@@ -3,8 +3,9 @@
 Both jobs follow one pattern inside ``foreachBatch``:
 
 1. **Land** the micro-batch in its own folder of a landing table, with dynamic
-   partition overwrite.  A batch replayed after a restart overwrites exactly
-   its own folder, so landing is idempotent and nothing is lost or doubled.
+   partition overwrite and as it came, without a shuffle.  A batch replayed
+   after a restart overwrites exactly its own folder, so landing is idempotent
+   and nothing is lost or doubled.
 2. **Recompute** the batch job for the targets the micro-batch touched, from
    all landed rows of those targets, and overwrite their
    output partitions.  Repeats across batches, late rows and results that
@@ -66,7 +67,7 @@ def run_incremental(
     def each(batch: DataFrame, batch_id: int) -> None:
         spark = batch.sparkSession
         tagged = batch.withColumn("batch_id", F.lit(int(batch_id)))
-        write_partitioned(tagged, landing, ["batch_id"], cluster_cols=land_keys, spread=[*land_keys, *spread])
+        tagged.write.partitionBy("batch_id").option("partitionOverwriteMode", "dynamic").mode("overwrite").parquet(landing)
         everything = spark.read.schema(landing_schema).parquet(landing)
         touched = everything.filter(F.col("batch_id") == F.lit(int(batch_id))).select(*land_keys)
         if touched.isEmpty():

@@ -8,6 +8,7 @@ from pyspark.sql.streaming import StreamingQuery
 from sensorlake.operators import intervals, signals
 from sensorlake.schemas import TABLES
 from sensorlake.sinks.tables import row_chunk
+from sensorlake.sources.tables import read_stored
 from sensorlake.streaming.incremental import landed_schema, run_incremental
 
 
@@ -27,7 +28,8 @@ def signal_ingest_stream(
     )
 
     def recompute(landed: DataFrame) -> DataFrame:
-        return signals.ingest_rows(landed, clock_corrections)
+        # The clocks of all other sensors would be counted in every batch.
+        return signals.ingest_rows(landed, signals.of_sensors(clock_corrections, signals.sensor_ids(landed)))
 
     return run_incremental(
         src, f"{root}/landing", f"{root}/table", f"{root}/checkpoint", ["study_id", "respondent_id"],
@@ -62,5 +64,5 @@ def marker_intervals_stream(
 
 
 def read_table(spark: SparkSession, path: str, schema: str) -> DataFrame:
-    return spark.read.schema(schema).parquet(path)
+    return read_stored(spark, path, schema)
 

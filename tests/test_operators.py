@@ -18,6 +18,7 @@ from sensorlake.plans import signal_jobs
 from sensorlake.schemas import TABLES
 from sensorlake.session import TASK_ROWS, shuffle_width
 from sensorlake.sinks.tables import write_partitioned
+from sensorlake.sources.tables import read_stored
 from sensorlake.streaming.incremental import run_incremental
 
 
@@ -342,3 +343,25 @@ def test_a_stream_lands_each_batch_in_one_folder(spark, scratch):
     assert sorted(r.id for r in spark.read.parquet(f"{scratch}/out").select("id").collect()) == list(range(60))
     paths = spark.read.parquet(f"{scratch}/landing").select("_metadata.file_path").distinct().collect()
     assert {r.file_path.split("/landing/")[1].split("/")[0] for r in paths} == {"batch_id=0", "batch_id=1"}
+
+
+def test_a_stream_lands_a_batch_as_it_came(spark, scratch):
+    spark.range(0, 40, 1, 1).selectExpr("id % 30 as target", "id").write.parquet(f"{scratch}/in")
+    source = spark.readStream.schema("target long, id long").parquet(f"{scratch}/in")
+    run_incremental(source, f"{scratch}/landing", f"{scratch}/out", f"{scratch}/checkpoint", ["target"], ["target"],
+                    "target long, id long, batch_id long", lambda landed: landed).awaitTermination()
+    landed = spark.read.parquet(f"{scratch}/landing")
+    assert landed.count() == 40 and len(landed.inputFiles()) == 1
+
+
+def test_tables_with_many_folders_are_listed_by_few_tasks(spark, scratch):
+    most = shuffle_width(spark)
+    spark.range(0, most + 20, 1, 4).selectExpr("id", "cast(id as string) as target").write.partitionBy("target").parquet(scratch)
+    spark.sparkContext.setJobGroup("listing", "listing")
+    try:
+        assert len(read_stored(spark, scratch, "id long, target string").inputFiles()) == most + 20
+        tracker = spark.sparkContext.statusTracker()
+        stages = [s for job in tracker.getJobIdsForGroup("listing") for s in tracker.getJobInfo(job).stageIds]
+        assert stages and max(tracker.getStageInfo(s).numTasks for s in stages) <= most
+    finally:
+        spark.sparkContext.setLocalProperty("spark.jobGroup.id", None)
