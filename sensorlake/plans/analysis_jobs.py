@@ -15,7 +15,7 @@ from sensorlake.plans.response_jobs import RESPONDENT
 from sensorlake.schemas import CHANNELS
 from sensorlake.session import fresh_dir
 from sensorlake.sinks.tables import row_chunk, write_partitioned
-from sensorlake.sources.tables import study_tables
+from sensorlake.sources.tables import read_stored, study_tables
 
 # ------------------------------------------------------------------ comparing respondent groups
 
@@ -151,4 +151,4 @@ def signal_align_build(spark: SparkSession, base: str, step_ms: float = 100.0, m
     rows = response_jobs.place_on_screen(aligned(signal_jobs.clean(t), step_ms, max_age_ms), spans, "t_ms")
     columns = [c.split()[0] for c in ALIGNED_SCHEMA.split(", ")]
     write_partitioned(rows.select(*columns), out, RESPONDENT, cluster_cols=["step"], spread=[row_chunk("step")])
-    return spark.read.schema(ALIGNED_SCHEMA).parquet(out).select(*columns)
+    return read_stored(spark, out, ALIGNED_SCHEMA).select(*columns)

@@ -12,7 +12,7 @@ from sensorlake.operators import joins, signals
 from sensorlake.plans import signal_jobs
 from sensorlake.session import fresh_dir
 from sensorlake.sinks.tables import row_chunk, write_partitioned
-from sensorlake.sources.tables import read_table, study_tables
+from sensorlake.sources.tables import read_stored, read_table, study_tables
 
 PERSONAL_TABLES = ["respondents", "sensors", "samples", "clock_corrections", "markers", "scene_fragments", "annotations",
                    "aoi_states", "aoi_metrics"]
@@ -67,10 +67,10 @@ def respondent_withdrawal(spark: SparkSession, base: str, respondent_ids: Sequen
         without(before, ids, sensors).write.mode("overwrite").parquet(f"{out}/{name}.parquet")
         check(name, read_table(spark, out, name))
         compare(name, before, read_table(spark, out, name))
-    rows = (spark.read.schema(signal_jobs.SIGNAL_TABLE_SCHEMA).parquet(t.signals) if t.signals
+    rows = (read_stored(spark, t.signals, signal_jobs.SIGNAL_TABLE_SCHEMA) if t.signals
             else signals.ingest_rows(t.samples, t.clock_corrections))
     write_partitioned(without(rows, ids, sensors), f"{out}/signals", ["study_id", "respondent_id"],
                       cluster_cols=["sensor_id", "row_no"], spread=["sensor_id", row_chunk()])
-    check("signals", spark.read.schema(signal_jobs.SIGNAL_TABLE_SCHEMA).parquet(f"{out}/signals"))
+    check("signals", read_stored(spark, f"{out}/signals", signal_jobs.SIGNAL_TABLE_SCHEMA))
     compare("signals", signals.clean_rows(rows), signal_jobs.read_signal_table(spark, f"{out}/signals"))
     return reduce(DataFrame.unionByName, report)
