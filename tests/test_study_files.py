@@ -163,6 +163,17 @@ def test_deliveries_replace_files_and_keep_the_rest(spark, tmp_path, scratch):
     assert {(r.study_id, r.result_id, r.dwell_count) for r in metrics} == {("10", 1, 5.0), ("10", 2, 8.0), ("1", 3, 7.0)}
 
 
+def test_signals_of_many_sensors_share_files(spark, tmp_path, scratch):
+    sensors = {f"s{i}": [float(i)] * (i % 3 + 1) for i in range(3 * shuffle_width(spark))}
+    delivery(f"{tmp_path}/1", "1", [], [], sensors, {})
+    delivery(f"{tmp_path}/2", "1", [], [], {"s0": [7.0, 8.0]}, {})
+    for number in (1, 2):
+        import_jobs.import_delivery(spark, f"{tmp_path}/{number}", scratch, number)
+    assert list_files(spark, f"{scratch}/signals", "*.parquet").count() <= shuffle_width(spark) + 1
+    stored = _rows((r.sensor_id, r.row_no, r.ts_ms) for r in import_jobs.imported(spark, scratch, "signals").collect())
+    assert stored == _rows((s, n, t) for s, times in (sensors | {"s0": [7.0, 8.0]}).items() for n, t in enumerate(times))
+
+
 def test_files_that_disagree_on_a_type_are_refused(spark, scratch):
     for name, kind in (("a", "double"), ("b", "string")):
         table = spark.createDataFrame([("r", 0, "1")], "respondent_id string, seq long, x string").withColumn("x", F.col("x").cast(kind))
